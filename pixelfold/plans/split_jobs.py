@@ -11,31 +11,10 @@ from pyspark.sql import functions as F
 
 from pixelfold.functions.paths import IMAGE_EXTENSIONS
 from pixelfold.operators import splits as S
-from pixelfold.plans.common import DATASET_ROOT, SEED, image_manifest, listing
+from pixelfold.plans.common import DATASET_ROOT, MANIFEST_SQL, SEED, image_manifest, listing
 from pixelfold.session import fresh_dir
 from pixelfold.sources.listing import filter_extensions, validate_manifest, with_labels
 
-# DuckDB: the manifest (latest row per path, labelled, image extensions only).
-MANIFEST_SQL = f"""
-WITH listed AS (
-  SELECT path, modification_time, length,
-         lower(regexp_extract(path, '\\.([^./]*)$', 1)) AS extension,
-         regexp_matches(path, '\\.[^./]*$') AS has_dot,
-         substr(path, {len(DATASET_ROOT) + 1}) AS rel
-  FROM image_files
-  WHERE starts_with(path, '{DATASET_ROOT}')
-),
-kept AS (
-  SELECT * FROM listed
-  WHERE has_dot AND extension IN ('jpg','jpeg','png','bmp','gif') AND instr(rel, '/') > 1
-)
-SELECT path AS filepath, split_part(rel, '/', 1) AS label,
-       max(modification_time) AS modification_time,
-       arg_max(length, modification_time) AS length,
-       any_value(extension) AS extension
-FROM kept GROUP BY path, split_part(rel, '/', 1)
-"""
-
 # DuckDB: the exact 70/15/15 quotas per class.
 QUOTAS_SQL = f"""
 WITH m AS ({MANIFEST_SQL}),
