@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,12 +49,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:
-    """A new, unused folder for one run of ``job`` under the shared checkpoint folder."""
+    """A new, unused folder name for one run of ``job`` under the shared checkpoint folder.
+
+    Nothing is created; the writers create the folder.
+    """
     root = checkpoint_root(spark)
-    path = f"{root}/pixelfold/{job}/{uuid.uuid4().hex}"
-    if "://" not in path and not path.startswith("file:"):
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/pixelfold/{job}/{uuid.uuid4().hex}"
 
 
 def table_path(folder: str, name: str) -> str:
