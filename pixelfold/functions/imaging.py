@@ -53,9 +53,10 @@ def resize(img: np.ndarray, height: int, width: int) -> np.ndarray:
         return img
     wy = axis_weights(h, height)
     wx = axis_weights(w, width)
-    f = img.astype(np.float64)
-    out = np.einsum("yh,hwc->ywc", wy, f)
-    out = np.einsum("xw,ywc->yxc", wx, out)
+    c = img.shape[2]
+    rows = wy @ img.reshape(h, w * c).astype(np.float64)
+    cols = rows.reshape(height, w, c).transpose(0, 2, 1) @ wx.T
+    out = cols.transpose(0, 2, 1)
     return np.clip(np.rint(out), 0, 255).astype(np.uint8)
 
 

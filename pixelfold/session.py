@@ -60,3 +60,38 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Location of one Parquet table in a folder of tables."""
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in the Python workers, once per Spark application.
+
+    The package's modules are zipped and added with ``addPyFile``, the mechanism behind
+    ``--py-files``; an installation on the executors would make this a no-op in practice.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(here)
+    target = os.path.join(tempfile.mkdtemp(prefix="pixelfold-code-"), "pixelfold.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, names in os.walk(here):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
+
+
+def arrow_map(df, func, schema):
+    """``df.mapInArrow(func, schema)`` after making sure the workers can import this package."""
+    ship_package(df.sparkSession)
+    return df.mapInArrow(func, schema)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from pixelfold.functions.codecs import DecodeError, decode, to_rgb
 from pixelfold.functions.headers import probe_columns
+from pixelfold.session import arrow_map
 
 PROBE_COLUMNS = ("width", "height", "channels", "mode", "format", "readable", "error")
 
@@ -123,4 +124,4 @@ def load_images(
     keep = list(keep)
     fields = [files.schema[k] for k in keep] + IMAGE_FIELDS + (STORED_FIELDS if stored_stats else [])
     source = files.select(*keep, F.col("content"))
-    return source.mapInArrow(_decoder(keep, on_error, placeholder, stored_stats), T.StructType(fields))
+    return arrow_map(source, _decoder(keep, on_error, placeholder, stored_stats), T.StructType(fields))
