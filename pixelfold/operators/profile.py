@@ -184,3 +184,26 @@ def quality_report(sample: DataFrame, min_side: int = 100, max_sizes: int = 3, l
         "lighting_variation",
         "n_small",
     )
+
+
+def approx_class_counts(files: DataFrame, rsd: float = 0.01, label: str = "label", key: str = "path") -> DataFrame:
+    """``label, n_approx``: estimated distinct files per class from HyperLogLog++ sketches.
+
+    Repeated listings of a path fall into the same sketch register, so no de-duplicating
+    shuffle is needed: each task sends one small sketch per class, whatever the class size.
+    ``rsd`` is the target relative standard deviation.
+    """
+    return files.groupBy(label).agg(F.approx_count_distinct(key, rsd).cast("bigint").alias("n_approx"))
+
+
+def approx_unique_sizes(meta: DataFrame, rsd: float = 0.01, digest: str = "digest") -> DataFrame:
+    """``unique_sizes_approx, unique_contents_approx`` over readable images, from sketches.
+
+    Contents are counted through a 64-bit digest of the bytes, so the file bytes never leave the
+    task that read them.
+    """
+    ok = readable(meta)
+    return ok.agg(
+        F.approx_count_distinct(F.struct("width", "height"), rsd).cast("bigint").alias("unique_sizes_approx"),
+        F.approx_count_distinct(digest, rsd).cast("bigint").alias("unique_contents_approx"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixelfold.functions.paths import IMAGE_EXTENSIONS
 from pixelfold.session import table_path
-from pixelfold.sources.listing import manifest, read_class_folders, read_listing
+from pixelfold.sources.listing import filter_extensions, manifest, read_class_folders, read_listing, with_labels
 
 # Folder of the labelled photo collection, as it appears in the listing's paths.
 DATASET_ROOT = "file:/mnt/datasets/pest_photos/train/"
@@ -75,12 +75,21 @@ def class_folders(spark: SparkSession, folder: str) -> DataFrame:
     return read_class_folders(spark, table_path(folder, "class_folders"))
 
 
+def labelled_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listed image file under :data:`DATASET_ROOT` with its label, repeats included.
+
+    No shuffle: for counts that ignore repeats (distinct sketches) this is all that is needed.
+    """
+    return with_labels(filter_extensions(listing(spark, folder), IMAGE_EXTENSIONS), DATASET_ROOT)
+
+
 def image_manifest(
     spark: SparkSession,
     folder: str,
     with_header: bool = False,
     with_content: bool = False,
     recursive: bool = True,
+    with_digest: bool = False,
 ) -> DataFrame:
     """The manifest of the folder's listing under :data:`DATASET_ROOT`."""
     return manifest(
@@ -90,4 +99,5 @@ def image_manifest(
         recursive=recursive,
         with_header=with_header,
         with_content=with_content,
+        with_digest=with_digest,
     )

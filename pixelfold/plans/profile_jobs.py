@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.operators import profile as P
-from pixelfold.plans.common import MANIFEST_SQL, class_folders, image_manifest
+from pixelfold.plans.common import MANIFEST_SQL, class_folders, image_manifest, labelled_images
 from pixelfold.session import fresh_dir
 from pixelfold.sources.images import load_images, probe_images
 
 # Smallest side of a full-size photo; the collection's thumbnails use 24.
 SMALL_SIDE = 24
 
+# Relative standard deviation of the distinct-count sketches: 2^18 registers, so that even
+# classes of a few dozen files rarely see two files share a register.
+APPROX_RSD = 0.0025
+
 # DuckDB: header fields of every manifest file.
 METADATA_SQL = f"""
 WITH m AS ({MANIFEST_SQL}),
@@ -230,3 +234,14 @@ def quality_report_query(spark: SparkSession, folder: str) -> DataFrame:
     )
     return P.quality_report(sample.join(std, "filepath", "left"), min_side=SMALL_SIDE)
 
+
+
+def approx_class_counts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct image files per class, without de-duplicating the listing first."""
+    return P.approx_class_counts(labelled_images(spark, folder), rsd=APPROX_RSD)
+
+
+def approx_unique_sizes_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct sizes and distinct byte contents of the readable manifest images."""
+    m = image_manifest(spark, folder, with_header=True, with_digest=True)
+    return P.approx_unique_sizes(probe_images(m, "header"), rsd=APPROX_RSD)

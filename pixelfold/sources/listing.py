@@ -85,18 +85,23 @@ def manifest(
     recursive: bool = True,
     with_content: bool = False,
     with_header: bool = False,
+    with_digest: bool = False,
 ) -> DataFrame:
     """One row per current image file: ``filepath, label, modification_time, length, extension``.
 
     For every path the row with the latest modification time wins; identical re-listed rows
     collapse to one. ``with_header`` adds the first bytes of the file as ``header`` (enough for
-    the header probe) and ``with_content`` adds the whole ``content``. The aggregation is partial
+    the header probe), ``with_digest`` a 64-bit hash of the bytes as ``digest`` (computed before
+    the shuffle, so equal files can be counted without moving their bytes) and ``with_content``
+    adds the whole ``content``. The aggregation is partial
     on the map side, so a path listed many times still costs one row per partition.
     """
     files = with_labels(filter_extensions(listing, extensions), root, recursive=recursive)
     payload = [F.col("modification_time"), F.col("length")]
     if with_header:
         payload.append(F.substring("content", 1, HEADER_BYTES).alias("header"))
+    if with_digest:
+        payload.append(F.xxhash64("content").alias("digest"))
     if with_content:
         payload.append(F.col("content"))
     latest = files.groupBy(F.col("path").alias("filepath"), "label", "extension").agg(
@@ -105,6 +110,8 @@ def manifest(
     cols = ["filepath", "label", "latest.modification_time", "latest.length", "extension"]
     if with_header:
         cols.append("latest.header")
+    if with_digest:
+        cols.append("latest.digest")
     if with_content:
         cols.append("latest.content")
     return latest.select(*cols)

@@ -63,3 +63,38 @@ def test_small_flag_is_strict(spark):
     )
     flags = {r["filepath"]: r["is_small"] for r in P.flag_small_images(meta, 100).collect()}
     assert flags == {"p1": True, "p2": False}
+
+
+def test_approx_class_counts_within_three_percent(spark, duck, folder):
+    got = {r["label"]: r["n_approx"] for r in J.approx_class_counts_query(spark, folder).collect()}
+    exact = dict(duck.sql(f"SELECT label, count(DISTINCT filepath) FROM ({J.MANIFEST_SQL}) GROUP BY label").fetchall())
+    assert set(got) == set(exact)
+    for label, n in exact.items():
+        assert abs(got[label] - n) <= 0.03 * n, (label, got[label], n)
+
+
+def test_approx_unique_sizes_within_five_percent(spark, duck, folder):
+    row = J.approx_unique_sizes_query(spark, folder).first()
+    sizes = duck.execute(f"SELECT count(DISTINCT (width, height)) FROM ({J.METADATA_SQL}) WHERE readable").fetchone()[0]
+    contents = duck.execute(
+        f"""SELECT count(DISTINCT i.content) FROM ({J.METADATA_SQL}) md
+            JOIN ({J.MANIFEST_SQL}) m USING (filepath)
+            JOIN image_files i ON i.path = m.filepath AND i.modification_time = m.modification_time
+            WHERE md.readable"""
+    ).fetchone()[0]
+    assert abs(row["unique_sizes_approx"] - sizes) <= 0.05 * sizes
+    assert abs(row["unique_contents_approx"] - contents) <= 0.05 * contents
+
+
+def test_approx_counts_ignore_repeats(spark):
+    # Made-up listing: one path listed three times and rewritten, one root-level file.
+    root = "file:/data/photos/"
+    rows = [
+        (root + "A/x.png", 1), (root + "A/x.png", 1), (root + "A/x.png", 2),
+        (root + "A/y.PNG", 1), (root + "B/deep/z.bmp", 1), (root + "top.png", 1),
+    ]
+    df = spark.createDataFrame(rows, "path string, v int")
+    from pixelfold.sources.listing import filter_extensions, with_labels
+
+    got = dict(P.approx_class_counts(with_labels(filter_extensions(df), root)).collect())
+    assert got == {"A": 2, "B": 1}
