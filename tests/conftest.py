@@ -58,7 +58,14 @@ def _normalize(df: pd.DataFrame, key) -> pd.DataFrame:
     return out.sort_values(list(key)).reset_index(drop=True) if key else out.reset_index(drop=True)
 
 
+def _naive_utc(v):
+    if isinstance(v, pd.Timestamp) and v.tzinfo is not None:
+        return v.tz_convert("UTC").tz_localize(None)
+    return v
+
+
 def _same(a, b, rel) -> bool:
+    a, b = _naive_utc(a), _naive_utc(b)
     if a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NA:
         return b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NA
     if isinstance(a, float) or isinstance(b, float):
