@@ -21,13 +21,14 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den > 0, num / den)
 
 
-def batch_partials(batches: DataFrame) -> DataFrame:
+def batch_partials(batches: DataFrame, deduplicate: bool = True) -> DataFrame:
     """One row per (run, epoch, attempt, phase, shard) of the de-duplicated log.
 
     Sums are kept separately for rows with a loss and rows with a hit count, so the final ratios
-    skip NULLs exactly as a per-row filter would; a NaN loss propagates into its sum.
+    skip NULLs exactly as a per-row filter would; a NaN loss propagates into its sum. Pass
+    ``deduplicate=False`` for events that are already unique by ``event_id``.
     """
-    events = batches.dropDuplicates(["event_id"])
+    events = batches.dropDuplicates(["event_id"]) if deduplicate else batches
     has_loss = F.col("loss").isNotNull()
     has_hits = F.col("n_correct").isNotNull()
     return events.groupBy(
@@ -42,6 +43,18 @@ def batch_partials(batches: DataFrame) -> DataFrame:
     )
 
 
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Folds partials of disjoint event sets (for example one set per stream micro-batch)."""
+    return partials.groupBy("run", "epoch", "attempt", "phase", "shard").agg(
+        F.sum("loss_sum").alias("loss_sum"),
+        F.sum("loss_n").alias("loss_n"),
+        F.sum("hits").alias("hits"),
+        F.sum("hits_n").alias("hits_n"),
+        F.min("first_logged").alias("first_logged"),
+        F.max("last_logged").alias("last_logged"),
+    )
+
+
 def latest_attempt(partials: DataFrame) -> DataFrame:
     """Keeps the partials of the highest attempt of every (run, epoch)."""
     w = Window.partitionBy("run", "epoch")

@@ -1,8 +1,7 @@
 """The manifest as a table on shared storage, kept up to date by upserts.
 
-Each run writes a complete new version of the table to ``<table>/v=<n>``; Spark's commit
-protocol leaves a ``_SUCCESS`` marker only when every task of the write has finished, so readers
-take the highest version with that marker and never see a half-written table. A run that is
+Each run writes a complete new version of the table (see :mod:`pixelfold.sources.versions`), so
+readers take the highest complete version and never see a half-written table. A run that is
 stopped midway leaves a folder without the marker, which later runs skip, so rerunning after a
 stop gives the same table with no duplicate paths. Nothing is deleted.
 
@@ -20,28 +19,11 @@ from pyspark.sql import functions as F
 
 from pixelfold.functions.paths import IMAGE_EXTENSIONS
 from pixelfold.sources.listing import filter_extensions, manifest, with_labels
+from pixelfold.sources.versions import current_version, next_version_dir
 
 MANIFEST_COLUMNS = ("filepath", "label", "modification_time", "length", "extension")
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(conf).globStatus(path)
-    return sorted(str(st.getPath().toString()) for st in (found or []))
-
-
-def _version(path: str) -> int:
-    return int(path.rstrip("/").rsplit("/v=", 1)[1])
-
-
-def current_version(spark: SparkSession, table: str) -> str | None:
-    """The newest completely written version folder of ``table``, or None."""
-    done = [p.rsplit("/_SUCCESS", 1)[0] for p in _glob(spark, f"{table.rstrip('/')}/v=*/_SUCCESS")]
-    return max(done, key=_version) if done else None
-
-
 def read_manifest_table(spark: SparkSession, table: str) -> DataFrame:
     """The current version of a manifest table; an error if none has been written."""
     version = current_version(spark, table)
@@ -74,7 +56,6 @@ def upsert_manifest(
     payload = F.struct(*[F.col(c) for c in MANIFEST_COLUMNS if c != "filepath"])
     newest = merged.groupBy("filepath").agg(F.max_by(payload, F.col("modification_time")).alias("row"))
     out = newest.select("filepath", *[f"row.{c}" for c in MANIFEST_COLUMNS if c != "filepath"])
-    taken = [_version(p) for p in _glob(spark, f"{table}/v=*")]
-    target = f"{table}/v={max(taken, default=0) + 1:06d}"
+    target = next_version_dir(spark, table)
     out.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target).select(*MANIFEST_COLUMNS)

@@ -10,7 +10,8 @@ import pytest
 from conftest import compare_with_sql
 from pixelfold.plans import ingest_jobs as J
 from pixelfold.sources.listing import LISTING_SCHEMA
-from pixelfold.sources.manifest_table import current_version, read_manifest_table, upsert_manifest
+from pixelfold.sources.manifest_table import read_manifest_table, upsert_manifest
+from pixelfold.sources.versions import current_version
 
 ROOT = "file:/data/photos/"
 
@@ -72,11 +73,11 @@ def test_stopped_write_is_ignored(spark, tmp_path):
     # A version folder without its completion marker, as a stopped write leaves it.
     spark.createDataFrame([(ROOT + "Ant/zzz.png", "Ant", _t(1), 1, "png")],
                           "filepath string, label string, modification_time timestamp, length bigint, extension string") \
-        .write.parquet(table + "/v=000002")
-    os.remove(os.path.join(table, "v=000002", "_SUCCESS"))
-    assert current_version(spark, table).endswith("v=000001")
+        .write.parquet(table + "/v=00000002")
+    os.remove(os.path.join(table, "v=00000002", "_SUCCESS"))
+    assert current_version(spark, table).endswith("v=00000001")
     assert _rows(upsert_manifest(_listing(spark, FIRST), ROOT, table)) == first
-    assert current_version(spark, table).endswith("v=000003")
+    assert current_version(spark, table).endswith("v=00000003")
 
 
 def test_empty_manifest_fails_and_writes_nothing(spark, tmp_path):
