@@ -16,28 +16,6 @@ from pixelfold.sources.listing import filter_extensions, manifest, read_class_fo
 # Folder of the labelled photo collection, as it appears in the listing's paths.
 DATASET_ROOT = "file:/mnt/datasets/pest_photos/train/"
 
-# Label vocabulary of the logged classifier: the 17 class folders that hold images, in
-# code-point order. Position i of a logits array scores the i-th name.
-MODEL_CLASSES = (
-    "Amber Leafhopper",
-    "Banded Stem Moth",
-    "Copper Pod Weevil",
-    "Dusky Leaf Roller",
-    "Frosted Mite",
-    "Gilded Aphid",
-    "Hollow Root Grub",
-    "Ivory Thrips",
-    "Jade Caterpillar",
-    "Khaki Borer",
-    "Lemon Scale",
-    "Maroon Shield Bug",
-    "Night Cutworm",
-    "Ochre Hopper",
-    "Pale Midge",
-    "Quartz Looper",
-    "Émeraude Sap Beetle",
-)
-
 SEED = 42
 
 # DuckDB: the manifest (latest row per path, labelled, image extensions only).
@@ -62,6 +40,25 @@ FROM kept GROUP BY path, split_part(rel, '/', 1)
 """
 
 
+# Most class names the model vocabulary may hold; the vocabulary is gathered on the driver.
+MAX_CLASSES = 100_000
+
+# DuckDB: the model vocabulary, a list of the manifest's labels in code-point order.
+MODEL_CLASSES_SQL = f"(SELECT list(label ORDER BY label) FROM (SELECT DISTINCT label FROM ({MANIFEST_SQL})))"
+
+
+def model_classes(spark: SparkSession, folder: str) -> tuple[str, ...]:
+    """Label vocabulary of the classifier: the class folders holding files, in code-point order.
+
+    Position i of a logits array scores the i-th name. Only the distinct labels (one row per
+    class) reach the driver.
+    """
+    labels = image_manifest(spark, folder).select("label").distinct().limit(MAX_CLASSES + 1).collect()
+    if len(labels) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} classes")
+    return tuple(sorted(r["label"] for r in labels))
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder."""
     return spark.read.parquet(table_path(folder, name))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pixelfold.operators import evaluation as E
 from pixelfold.operators.checkpoints import parameter_counts
 from pixelfold.operators.labels import class_index, encode_labels
-from pixelfold.plans.common import DATASET_ROOT, MANIFEST_SQL, MODEL_CLASSES, image_manifest, table
+from pixelfold.plans.common import DATASET_ROOT, MANIFEST_SQL, MODEL_CLASSES_SQL, image_manifest, model_classes, table
 
-_VOCAB = "[" + ", ".join("'" + c.replace("'", "''") + "'" for c in MODEL_CLASSES) + "]"
+_VOCAB = MODEL_CLASSES_SQL
 
 # DuckDB: logged outputs once each, with label, label_idx, NaN flag and prediction.
 SCORED_SQL = f"""
@@ -86,7 +86,7 @@ FROM t GROUP BY run, epoch
 
 
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
-    return E.scored_rows(table(spark, folder, "eval_logits"), DATASET_ROOT, MODEL_CLASSES)
+    return E.scored_rows(table(spark, folder, "eval_logits"), DATASET_ROOT, model_classes(spark, folder))
 
 
 def predict_class_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +112,7 @@ def evaluate_final_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_labels_query(spark: SparkSession, folder: str) -> DataFrame:
-    return E.decode_predictions(_scored(spark, folder), MODEL_CLASSES)
+    return E.decode_predictions(_scored(spark, folder), model_classes(spark, folder))
 
 
 def checkpoint_parameter_counts(spark: SparkSession, folder: str) -> DataFrame:
