@@ -186,24 +186,57 @@ def quality_report(sample: DataFrame, min_side: int = 100, max_sizes: int = 3, l
     )
 
 
-def approx_class_counts(files: DataFrame, rsd: float = 0.01, label: str = "label", key: str = "path") -> DataFrame:
-    """``label, n_approx``: estimated distinct files per class from HyperLogLog++ sketches.
+# Below this estimate a sketch is replaced by an exact count: a few files sharing a sketch
+# register would otherwise be a large relative error, and exact counting of so few values is
+# cheap.
+EXACT_BELOW = 1000
 
-    Repeated listings of a path fall into the same sketch register, so no de-duplicating
-    shuffle is needed: each task sends one small sketch per class, whatever the class size.
-    ``rsd`` is the target relative standard deviation.
+# The small-class list is joined by broadcast only below this many classes.
+MAX_BROADCAST_CLASSES = 1_000_000
+
+
+def approx_class_counts(
+    files: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW, label: str = "label", key: str = "path"
+) -> DataFrame:
+    """``label, n_approx``: estimated distinct files per class.
+
+    Each class gets a HyperLogLog++ sketch; repeated listings of a path fall into the same
+    register, so no de-duplicating shuffle is needed and each task sends one small sketch per
+    class, whatever the class size. Classes estimated below ``exact_below`` files are then
+    counted exactly over their own rows only, a shuffle bounded by ``exact_below`` distinct
+    paths per small class. ``rsd`` is the sketch's target relative standard deviation.
     """
-    return files.groupBy(label).agg(F.approx_count_distinct(key, rsd).cast("bigint").alias("n_approx"))
+    est = files.groupBy(label).agg(F.approx_count_distinct(key, rsd).alias("n_est")).cache()
+    small = est.filter(F.col("n_est") < exact_below).select(label)
+    if small.count() <= MAX_BROADCAST_CLASSES:
+        small = F.broadcast(small)
+    exact = files.join(small, label).groupBy(label).agg(F.count_distinct(key).alias("n_exact"))
+    return est.join(exact, label, "left").select(
+        label, F.coalesce("n_exact", "n_est").cast("bigint").alias("n_approx")
+    )
 
 
-def approx_unique_sizes(meta: DataFrame, rsd: float = 0.01, digest: str = "digest") -> DataFrame:
-    """``unique_sizes_approx, unique_contents_approx`` over readable images, from sketches.
+def approx_unique_sizes(
+    meta: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW, digest: str = "digest"
+) -> DataFrame:
+    """``unique_sizes_approx, unique_contents_approx`` over readable images.
 
-    Contents are counted through a 64-bit digest of the bytes, so the file bytes never leave the
-    task that read them.
+    Both are sketch estimates; an estimate below ``exact_below`` is replaced by an exact count,
+    which then shuffles at most that many distinct values per task. Contents are counted
+    through a 64-bit digest of the bytes, so the file bytes never leave the task that read them.
     """
-    ok = readable(meta)
-    return ok.agg(
-        F.approx_count_distinct(F.struct("width", "height"), rsd).cast("bigint").alias("unique_sizes_approx"),
-        F.approx_count_distinct(digest, rsd).cast("bigint").alias("unique_contents_approx"),
+    spark = meta.sparkSession
+    ok = readable(meta).select("width", "height", digest).cache()
+    size = F.struct("width", "height")
+    est = ok.agg(
+        F.approx_count_distinct(size, rsd).alias("sizes"), F.approx_count_distinct(digest, rsd).alias("contents")
+    ).first()
+    sizes, contents = int(est["sizes"]), int(est["contents"])
+    if sizes < exact_below:
+        sizes = ok.select("width", "height").distinct().count()
+    if contents < exact_below:
+        contents = ok.select(digest).distinct().count()
+    ok.unpersist()
+    return spark.createDataFrame(
+        [(sizes, contents)], "unique_sizes_approx bigint, unique_contents_approx bigint"
     )

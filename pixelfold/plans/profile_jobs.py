@@ -18,14 +18,10 @@ from pixelfold.sources.images import load_images, probe_images
 # Smallest side of a full-size photo; the collection's thumbnails use 24.
 SMALL_SIDE = 24
 
-# Relative standard deviation of the per-class file sketches: 2^18 registers, so that even
-# classes of a few dozen files rarely see two files share a register.
-CLASS_COUNT_RSD = 0.0025
-
-# Relative standard deviation of the size and content sketches (2^14 registers). Spark keeps a
-# sketch as one buffer column per 64-bit word, so the finer setting above would make this
-# two-sketch aggregation's generated code very large.
-UNIQUE_SIZES_RSD = 0.01
+# Relative standard deviation of the distinct-count sketches (2^14 registers). Spark keeps a
+# sketch as one aggregation buffer column per 64-bit word, so much finer settings make plans
+# with tens of thousands of columns; small counts are made exact instead.
+APPROX_RSD = 0.01
 
 # DuckDB: header fields of every manifest file.
 METADATA_SQL = f"""
@@ -243,10 +239,10 @@ def quality_report_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_class_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct image files per class, without de-duplicating the listing first."""
-    return P.approx_class_counts(labelled_images(spark, folder), rsd=CLASS_COUNT_RSD)
+    return P.approx_class_counts(labelled_images(spark, folder), rsd=APPROX_RSD)
 
 
 def approx_unique_sizes_query(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct sizes and distinct byte contents of the readable manifest images."""
     m = image_manifest(spark, folder, with_header=True, with_digest=True)
-    return P.approx_unique_sizes(probe_images(m, "header"), rsd=UNIQUE_SIZES_RSD)
+    return P.approx_unique_sizes(probe_images(m, "header"), rsd=APPROX_RSD)

@@ -98,3 +98,16 @@ def test_approx_counts_ignore_repeats(spark):
 
     got = dict(P.approx_class_counts(with_labels(filter_extensions(df), root)).collect())
     assert got == {"A": 2, "B": 1}
+
+
+def test_approx_class_counts_sketch_path(spark):
+    # Made-up paths: 20,000 distinct files in one class, each listed twice, and 7 in another.
+    from pyspark.sql import functions as F
+
+    big = spark.range(40_000).select(
+        F.lit("big").alias("label"), F.concat(F.lit("p/"), (F.col("id") % 20_000).cast("string")).alias("path")
+    )
+    small = spark.range(7).select(F.lit("small").alias("label"), F.col("id").cast("string").alias("path"))
+    got = dict(P.approx_class_counts(big.unionByName(small), rsd=0.01, exact_below=100).collect())
+    assert got["small"] == 7
+    assert abs(got["big"] - 20_000) <= 0.03 * 20_000
