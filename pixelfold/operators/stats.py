@@ -150,11 +150,12 @@ def cached_channel_stats(
 ) -> DataFrame:
     """Statistics of ``files`` (``filepath, modification_time, content``), cached by fingerprint.
 
-    Results live under ``cache/fingerprint=<digest>/<run id>``: a completed entry with the same
+    Results live under ``cache/fingerprint=<digest>/<write time>-<run id>``: a completed entry with the same
     digest is read back, otherwise the statistics are computed and written to a new run folder.
     A changed input set has a new digest, so it never reads an old result. Nothing is deleted:
     an interrupted write leaves a folder without ``_SUCCESS``, which is ignored.
     """
+    import time
     import uuid
 
     spark = files.sparkSession
@@ -162,7 +163,8 @@ def cached_channel_stats(
     where = f"{cache.rstrip('/')}/fingerprint={fp}"
     done = completed_dirs(spark, f"{where}/*")
     if not done:
-        target = f"{where}/{uuid.uuid4().hex}"
+        # write time first in the name, so the newest entry sorts last
+        target = f"{where}/{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
         stats = channel_stats_of_files(files, size, placeholder).withColumn("fingerprint", F.lit(fp))
         stats.write.mode("errorifexists").parquet(target)
         done = [target]
@@ -175,3 +177,20 @@ def stats_lists(stats: DataFrame) -> tuple[list[float], list[float]]:
     if len(rows) != 3:
         raise ValueError("channel statistics need exactly three channels")
     return [float(r["mean"]) for r in rows], [float(r["std"]) for r in rows]
+
+
+def channel_stats_or_default(spark: SparkSession, cache: str) -> DataFrame:
+    """``channel, mean, std``: statistics saved under ``cache`` by :func:`cached_channel_stats`,
+    else the common defaults for photos (:data:`pixelfold.operators.transforms.DEFAULT_MEAN` and
+    ``DEFAULT_STD``).
+
+    When several inputs were cached, the one written last wins (folders are named by write time).
+    """
+    from pixelfold.operators.transforms import DEFAULT_MEAN, DEFAULT_STD
+
+    done = completed_dirs(spark, f"{cache.rstrip('/')}/fingerprint=*/*")
+    if done:
+        newest = max(done, key=lambda p: p.rsplit("/", 1)[1])
+        return spark.read.parquet(newest).select("channel", "mean", "std")
+    rows = [(c, float(m), float(s)) for c, (m, s) in enumerate(zip(DEFAULT_MEAN, DEFAULT_STD))]
+    return spark.createDataFrame(rows, "channel int, mean double, std double")

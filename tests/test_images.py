@@ -240,3 +240,16 @@ def test_stats_cache_reuses_and_recomputes(spark, tmp_path):
     other = ST.cached_channel_stats(changed, cache, size=None).collect()
     assert other[0]["fingerprint"] != first[0]["fingerprint"]
     assert len(ST.completed_dirs(spark, f"{cache}/*/*")) == 2
+
+
+def test_stats_or_default(spark, tmp_path):
+    cache = str(tmp_path / "cache")
+    default = {r["channel"]: (r["mean"], r["std"]) for r in ST.channel_stats_or_default(spark, cache).collect()}
+    assert default == {0: (0.485, 0.229), 1: (0.456, 0.224), 2: (0.406, 0.225)}
+    t = dt.datetime(2026, 3, 1)
+    rows = [("p1", t, png(RGB, 2)), ("p2", t, png(GRAY, 0))]
+    files = spark.createDataFrame(rows, "filepath string, modification_time timestamp, content binary")
+    ST.cached_channel_stats(files, cache, size=None).collect()
+    latest = ST.cached_channel_stats(files.limit(1), cache, size=None).collect()
+    got = sorted((r["channel"], r["mean"], r["std"]) for r in ST.channel_stats_or_default(spark, cache).collect())
+    assert got == sorted((r["channel"], r["mean"], r["std"]) for r in latest)
