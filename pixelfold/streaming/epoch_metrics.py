@@ -8,10 +8,12 @@ Workers deliver batch events at least once and sometimes hours late. The stream
 2. reduces every micro-batch to additive partial sums per (run, epoch, attempt, phase, shard)
    and writes them to ``<output>/partials/batch=<id>``, overwriting that folder if the
    micro-batch is replayed, so a restart never counts an event twice;
-3. folds all partials into the history and writes it as a new version of ``<output>/history``.
+3. folds the partials into the history and writes it as a new version of ``<output>/history``.
 
-The partials are tiny next to the log (one row per worker and epoch touched by a micro-batch),
-so step 3 stays cheap however large the log grows. Progress, offsets and de-duplication state
+The partials are tiny next to the log (one row per worker and epoch touched by a micro-batch).
+Every ``compact_every`` micro-batches they are folded into a compacted version under
+``<output>/compacted``, so step 3 reads one compacted table plus the few micro-batches since,
+however long the stream has run. Progress, offsets and de-duplication state
 live in the checkpoint folder; a stopped query resumes from there.
 """
 
@@ -22,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pixelfold.operators import history as H
-from pixelfold.sources.versions import current_version, version_dir
+from pixelfold.sources.versions import current_version, glob_paths, version_dir, version_number
 
 BATCH_LOG_SCHEMA = T.StructType(
     [
@@ -50,14 +52,39 @@ def read_batch_log_stream(spark: SparkSession, landing: str, files_per_trigger:
     return reader.parquet(landing)
 
 
-def _write_batch(output: str):
+def _batch_number(path: str) -> int:
+    return int(path.rstrip("/").rsplit("/batch=", 1)[1])
+
+
+def folded_partials(spark: SparkSession, output: str, upto: int) -> DataFrame:
+    """All partials of micro-batches ``<= upto``: the newest compaction plus the batches after it."""
+    compacted = current_version(spark, f"{output}/compacted")
+    done = version_number(compacted) if compacted else -1
+    later = [p for p in glob_paths(spark, f"{output}/partials/batch=*") if done < _batch_number(p) <= upto]
+    parts = [spark.read.parquet(p).select(*PARTIAL_COLUMNS) for p in later]
+    if compacted:
+        parts.append(spark.read.parquet(compacted).select(*PARTIAL_COLUMNS))
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    return H.merge_partials(merged)
+
+
+PARTIAL_COLUMNS = ("run", "epoch", "attempt", "phase", "shard", "loss_sum", "loss_n", "hits", "hits_n", "first_logged", "last_logged")
+
+
+def _write_batch(output: str, compact_every: int):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         partials = H.batch_partials(batch, deduplicate=False)
         partials.write.mode("overwrite").parquet(f"{output}/partials/batch={batch_id:012d}")
-        merged = H.merge_partials(spark.read.parquet(f"{output}/partials").drop("batch"))
-        history = H.history_from_partials(merged)
-        history.write.mode("overwrite").parquet(version_dir(f"{output}/history", batch_id))
+        merged = folded_partials(spark, output, batch_id)
+        compacted = current_version(spark, f"{output}/compacted")
+        already = compacted is not None and version_number(compacted) >= batch_id
+        if compact_every and (batch_id + 1) % compact_every == 0 and not already:
+            merged.write.mode("overwrite").parquet(version_dir(f"{output}/compacted", batch_id))
+            merged = spark.read.parquet(version_dir(f"{output}/compacted", batch_id))
+        H.history_from_partials(merged).write.mode("overwrite").parquet(version_dir(f"{output}/history", batch_id))
 
     return run
 
@@ -69,6 +96,7 @@ def start_epoch_history(
     lateness: str = "6 hours",
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Starts the history stream over ``events`` (a streaming frame of batch-log rows).
 
@@ -76,7 +104,7 @@ def start_epoch_history(
     on a ``processing_time`` trigger until stopped.
     """
     unique = events.withWatermark("logged_at", lateness).dropDuplicatesWithinWatermark(["event_id"])
-    writer = unique.writeStream.foreachBatch(_write_batch(output.rstrip("/"))).option(
+    writer = unique.writeStream.foreachBatch(_write_batch(output.rstrip("/"), compact_every)).option(
         "checkpointLocation", checkpoint
     )
     if available_now:

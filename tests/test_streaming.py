@@ -82,6 +82,18 @@ def test_history_stream_replayed_file_counts_once(spark, tmp_path):
     assert _history(spark, out) == before
 
 
+def test_history_stream_compacts(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i, rows in enumerate(EVENTS + EVENTS[:1]):
+        _land_events(spark, f"{landing}/{i}", rows)
+    stream = EM.read_batch_log_stream(spark, f"{landing}/*", files_per_trigger=1)
+    EM.start_epoch_history(stream, out, ckpt, compact_every=2).awaitTermination()
+    static = spark.createDataFrame(EVENTS[0] + EVENTS[1], EM.BATCH_LOG_SCHEMA)
+    batch = {(r["run"], r["epoch"]): r.asDict() for r in H.epoch_history(static).collect()}
+    assert _history(spark, out) == batch
+    assert (tmp_path / "out" / "compacted" / "v=00000001" / "_SUCCESS").exists()
+
+
 def test_history_stream_keeps_nan(spark, tmp_path):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     rows = [_event(1, "d", 1, 1, "train", 0, 32, float("nan"), None, 0, 0), _event(2, "d", 1, 1, "train", 1, 32, 1.0, None, 1, 1)]
