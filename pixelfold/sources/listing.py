@@ -104,9 +104,14 @@ def manifest(
         payload.append(F.xxhash64("content").alias("digest"))
     if with_content:
         payload.append(F.col("content"))
-    latest = files.groupBy(F.col("path").alias("filepath"), "label", "extension").agg(
+    # Grouped by the path alone (label and extension follow from it), so the result is
+    # hash-partitioned by ``filepath`` and later joins on it do not move the rows again.
+    latest = files.groupBy(F.col("path").alias("filepath")).agg(
         F.max_by(F.struct(*payload), F.col("modification_time")).alias("latest")
     )
+    latest = latest.withColumn("label", label_from_path("filepath", root)).withColumn(
+        "extension", extension("filepath")
+    )
     cols = ["filepath", "label", "latest.modification_time", "latest.length", "extension"]
     if with_header:
         cols.append("latest.header")
