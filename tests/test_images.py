@@ -253,3 +253,65 @@ def test_stats_or_default(spark, tmp_path):
     latest = ST.cached_channel_stats(files.limit(1), cache, size=None).collect()
     got = sorted((r["channel"], r["mean"], r["std"]) for r in ST.channel_stats_or_default(spark, cache).collect())
     assert got == sorted((r["channel"], r["mean"], r["std"]) for r in latest)
+
+
+def _tensor_rows(df):
+    return {r["filepath"]: np.asarray(r["values"], np.float32) for r in df.collect()}
+
+
+MEAN3, STD3 = (0.5, 0.4, 0.3), (0.2, 0.25, 0.3)
+
+
+def test_preprocess_eval_matches_kernels(spark):
+    arrays = [RGB, np.repeat(GRAY, 3, axis=2), RGBA[..., :3].copy()]
+    got = _tensor_rows(TR.preprocess_eval(_images(spark, arrays), MEAN3, STD3, resize=6, crop=4))
+    for i, a in enumerate(arrays):
+        want = K.normalize(K.to_tensor(K.center_crop(K.resize_shorter_side(a, 6), 4)), MEAN3, STD3)
+        assert np.allclose(got[f"p{i}"], want.ravel(), atol=1e-6)
+
+
+def test_resize_exact_properties(spark):
+    flat = np.full((9, 5, 3), 77, np.uint8)
+    rows = {r["filepath"]: r for r in TR.resize_exact(_images(spark, [flat, RGB]), 4, 6).collect()}
+    assert all((r["height"], r["width"]) == (4, 6) for r in rows.values())
+    assert set(rows["p0"]["data"]) == {77}
+    same = TR.resize_exact(_images(spark, [RGB]), RGB.shape[0], RGB.shape[1]).first()
+    assert same["data"] == RGB.tobytes()
+
+
+def test_preprocess_train_is_repeatable_per_epoch(spark):
+    imgs = _images(spark, [RGB, RGB.copy(), np.repeat(GRAY, 3, axis=2)] * 4)
+    a = _tensor_rows(TR.preprocess_train(imgs, MEAN3, STD3, size=4, seed=3, epoch=1))
+    b = _tensor_rows(TR.preprocess_train(imgs, MEAN3, STD3, size=4, seed=3, epoch=1))
+    c = _tensor_rows(TR.preprocess_train(imgs, MEAN3, STD3, size=4, seed=3, epoch=2))
+    assert all(np.array_equal(a[k], b[k]) for k in a)
+    assert any(not np.array_equal(a[k], c[k]) for k in a)
+    assert all(v.size == 3 * 4 * 4 for v in a.values())
+
+
+def test_random_resized_crop_sizes(spark):
+    out = TR.random_resized_crop(_images(spark, [RGB, LA[..., :1].repeat(3, axis=2)]), 3, seed=5, epoch=0).collect()
+    assert {(r["height"], r["width"]) for r in out} == {(3, 3)}
+
+
+def test_apply_transforms_none_and_steps(spark):
+    imgs = _images(spark, [RGB])
+    assert TR.apply_transforms(imgs, None) is imgs
+    out = TR.apply_transforms(imgs, lambda img, row: K.hflip(img)).first()
+    assert out["data"] == RGB[:, ::-1].copy().tobytes()
+
+
+def test_lighting_variation_matches_brute_force(spark):
+    # made-up image files: a noisy RGB picture, a flat one and a gray one (skipped: one band)
+    noisy = RNG.integers(0, 256, (6, 6, 3), dtype=np.uint8)
+    flat = np.full((4, 4, 3), 90, np.uint8)
+    rows = [(f"a/{n}.png", png(a, c)) for n, a, c in (("noisy", noisy, 2), ("flat", flat, 2), ("gray", GRAY, 0))]
+    files = spark.createDataFrame(rows, "filepath string, content binary")
+    imgs = load_images(files, on_error="drop", keep=["filepath"], stored_stats=True).collect()
+    got = {r["filepath"]: r for r in imgs if r["stored_bands"] > 1}
+    assert set(got) == {"a/noisy.png", "a/flat.png"}
+    for name, arr in (("a/noisy.png", noisy), ("a/flat.png", flat)):
+        r = got[name]
+        mean = r["stored_sum"] / r["stored_count"]
+        std = math.sqrt(max(r["stored_sumsq"] / r["stored_count"] - mean * mean, 0.0))
+        assert std == pytest.approx(float(arr.astype(np.float64).std()), rel=1e-9)
