@@ -61,13 +61,8 @@ def folded_partials(spark: SparkSession, output: str, upto: int) -> DataFrame:
     compacted = current_version(spark, f"{output}/compacted")
     done = version_number(compacted) if compacted else -1
     later = [p for p in glob_paths(spark, f"{output}/partials/batch=*") if done < _batch_number(p) <= upto]
-    parts = [spark.read.parquet(p).select(*PARTIAL_COLUMNS) for p in later]
-    if compacted:
-        parts.append(spark.read.parquet(compacted).select(*PARTIAL_COLUMNS))
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part)
-    return H.merge_partials(merged)
+    paths = later + ([compacted] if compacted else [])
+    return H.merge_partials(spark.read.parquet(*paths).select(*PARTIAL_COLUMNS))
 
 
 PARTIAL_COLUMNS = ("run", "epoch", "attempt", "phase", "shard", "loss_sum", "loss_n", "hits", "hits_n", "first_logged", "last_logged")
