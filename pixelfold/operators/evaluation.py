@@ -20,11 +20,19 @@ from pixelfold.operators.labels import vocabulary_index, vocabulary_label
 def scored_rows(logged: DataFrame, root: str, classes: Sequence[str]) -> DataFrame:
     """Logged outputs once each, with ``label`` and ``label_idx`` from the file's class folder.
 
-    A retried scoring task repeats whole rows; those collapse to one.
+    A retried scoring task repeats whole rows; those collapse to one. Scores whose length
+    differs from the vocabulary's fail the job: their positions would name the wrong classes.
     """
     rows = logged.dropDuplicates(["run", "epoch", "path", "scored_at"])
     rows = rows.withColumn("label", label_from_path("path", root))
-    return rows.withColumn("label_idx", vocabulary_index("label", classes))
+    n = len(classes)
+    wrong = F.col("logits").isNotNull() & (F.size("logits") != n)
+    message = F.concat(
+        F.lit("logits hold "), F.size("logits").cast("string"), F.lit(f" scores but the class vocabulary has {n} names")
+    )
+    return rows.withColumn(
+        "label_idx", F.when(wrong, F.raise_error(message).cast("int")).otherwise(vocabulary_index("label", classes))
+    )
 
 
 def predict_class(scored: DataFrame) -> DataFrame:

@@ -99,3 +99,19 @@ def test_empty_manifest_fails(spark):
     empty = spark.createDataFrame([], "filepath string, label string")
     with pytest.raises(Exception, match="no image files"):
         validate_manifest(empty).collect()
+
+
+def test_scores_must_match_the_vocabulary(spark):
+    import datetime as dt
+
+    from pyspark.errors import PySparkException
+
+    from pixelfold.operators import evaluation as EV
+
+    # made-up logged outputs: three scores per row against a two-name vocabulary
+    rows = [("r", 1, "file:/x/A/a.png", [0.1, 0.2, 0.3], dt.datetime(2026, 1, 1))]
+    logged = spark.createDataFrame(rows, "run string, epoch int, path string, logits array<float>, scored_at timestamp")
+    with pytest.raises(PySparkException):
+        EV.scored_rows(logged, "file:/x/", ["A", "B"]).collect()
+    ok = EV.scored_rows(logged, "file:/x/", ["A", "B", "C"]).first()
+    assert ok["label_idx"] == 0
