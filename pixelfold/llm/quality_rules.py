@@ -122,5 +122,10 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass every rule, with their columns unchanged."""
-    return judge(docs).filter("kept").select("row.*")
+    """The documents that pass every rule, with their columns unchanged.
+
+    The row number keeps the filter above the measures. Pushed below them, it would hold a copy of a
+    measure's expression for each use and compute every copy.
+    """
+    judged = judge(docs).select("row", "kept", F.monotonically_increasing_id().alias("number"))
+    return judged.filter(F.col("kept") & (F.col("number") >= 0)).select("row.*")
