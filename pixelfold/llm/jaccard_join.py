@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.llm.common import saved, table
-from pixelfold.llm.shingles import SIGNATURE, SKETCH_SCHEMA, sketch
+from pixelfold.llm.common import packed, saved, table
+from pixelfold.llm.shingles import SETS_SCHEMA, SIGNATURE, SKETCH_SCHEMA, sketch, whole_sets
 from pixelfold.session import arrow_map
 
 THRESHOLD = 0.8
@@ -34,6 +34,7 @@ BANDS, BAND_VALUES = 25, 5
 STEP = 16
 #: Tasks over which the partners of one node or bucket are spread.
 SALTS = 16
+PAIRS_PER_TASK = 256
 
 PAIR = "a string, b string"
 
@@ -85,18 +86,24 @@ def every_salt() -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))
 
 
-def with_values(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    """Adds a node column for both ends. Only ``a`` may be in many pairs, so its side is salted."""
-    values = nodes.select("node", column)
-    firsts = pairs.select("a").distinct().join(values, F.col("a") == F.col("node")).select("a", F.col(column).alias("of_a"))
-    firsts = firsts.select("a", "of_a", every_salt().alias("salt"))
-    out = pairs.join(values, F.col("b") == F.col("node")).select("a", "b", F.col(column).alias("of_b"), salt("b").alias("salt"))
-    return out.join(firsts, ["a", "salt"]).select("a", "b", "of_a", "of_b")
+def with_values(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """Adds a node column for both ends. ``a`` may be in very many pairs: they are spread over tasks, and
+    its value is copied once for each."""
+    sizes = pairs.groupBy("a").agg(F.count("*").alias("n")).select("a", F.least(1 + F.floor(F.col("n") / PAIRS_PER_TASK), F.lit(SALTS)).alias("parts"))
+    pairs = pairs.withColumn("salt", salt("b")).join(sizes.select("a", "parts", every_salt().alias("salt")), ["a", "salt"])
+    pairs = pairs.select("a", "b", (F.col("salt") % F.col("parts")).alias("salt"))
+    firsts = sizes.join(values, F.col("a") == F.col("node")).select("a", F.col(column).alias("of_a"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("salt"))
+    pairs = pairs.join(values, F.col("b") == F.col("node")).select("a", "b", "salt", F.col(column).alias("of_b"))
+    return pairs.join(firsts, ["a", "salt"]).select("a", "b", "of_a", "of_b")
 
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, threshold: float, tolerance: float) -> DataFrame:
-    likely = saved(arrow_map(with_values(pairs, nodes, "signature"), pruned(threshold, tolerance), PAIR), "jaccard-join")
-    return saved(arrow_map(with_values(likely, nodes, "shingles"), verified(threshold), PAIR), "jaccard-join")
+def confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+    """The pairs that reach the threshold. Shingle sets are made anew from the few texts that need it,
+    which takes less room than keeping them for all."""
+    likely = saved(arrow_map(with_values(saved(pairs, "jaccard-join"), nodes, "signature"), pruned(threshold, tolerance), PAIR), "jaccard-join")
+    asked = likely.select("a").union(likely.select("b")).distinct().join(nodes, F.col("a") == F.col("node")).select(F.col("first").alias("key")).distinct()
+    sets = saved(arrow_map(texts.join(asked, "key", "left_semi").select("text"), whole_sets, SETS_SCHEMA), "jaccard-join")
+    return saved(arrow_map(with_values(likely, sets, "shingles"), verified(threshold), PAIR).distinct(), "jaccard-join")
 
 
 def components(pairs: DataFrame) -> DataFrame:
@@ -137,6 +144,33 @@ def met_across(members: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.select("a", F.col("node").alias("b")).distinct()
 
 
+def row_key(doc_id: Column, text: Column) -> Column:
+    """The ``doc_id``, or a hash of the text where it is missing."""
+    return F.coalesce(doc_id.cast("long"), F.xxhash64(text))
+
+
+def classified(docs: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+    """``id, key, class_id, class_key, n_links`` for every row of ``doc_id, text``."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), row_key(F.col("doc_id"), F.col("text")).alias("key"), "text")
+    sketches = saved(arrow_map(texts, sketch, SKETCH_SCHEMA), "jaccard-join")
+    nodes = sketches.filter("node is not null").groupBy("node").agg(
+        F.min("id").alias("first_id"), F.min("key").alias("first"), F.count("*").alias("copies"), F.first("signature").alias("signature")
+    )
+    nodes = saved(nodes, "jaccard-join")
+    members = bucketed(nodes)
+    near = confirmed(met_first(members), nodes, texts, threshold, tolerance)
+    across = confirmed(met_across(members, components(near)), nodes, texts, threshold, tolerance)
+    near = near.union(across)
+    links = near.select("a").union(near.select("b")).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("near"))
+    known = nodes.drop("signature").join(components(near), "node", "left").join(links, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    known = saved(known, "jaccard-join")
+    classes = known.groupBy("class").agg(F.min("first_id").alias("class_id"), F.min("first").alias("class_key"))
+    known = known.join(classes, "class").select("node", "class_id", "class_key", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"))
+    return sketches.select("id", "key", "node").join(known, "node", "left").select(
+        "id", "key", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("class_key", "key").alias("class_key"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
+    )
+
+
 def near_classes(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
     """``doc_id, class_id, n_links`` for every row of ``doc_id, text``.
 
@@ -145,25 +179,7 @@ def near_classes(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float
     Documents without words are alone in their class, with no links. Repeated rows are copies of each
     other.
     """
-    sketches = saved(arrow_map(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), sketch, SKETCH_SCHEMA), "jaccard-join")
-    worded = sketches.filter("node is not null")
-    copies = worded.groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    # All rows of a node have the same sketch; the row of the least id stands for it.
-    one = worded.select("id", "node", "signature", "shingles").join(copies.select(F.col("node").alias("n"), "first"), (F.col("node") == F.col("n")) & F.col("id").eqNullSafe(F.col("first")))
-    nodes = one.dropDuplicates(["node"]).select("node", "signature", "shingles")
-    nodes = saved(nodes, "jaccard-join")
-    members = bucketed(nodes)
-    near = confirmed(met_first(members), nodes, threshold, tolerance)
-    across = confirmed(met_across(members, components(near)), nodes, threshold, tolerance)
-    near = near.union(across)
-    links = near.select("a").union(near.select("b")).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("near"))
-    known = copies.join(components(near), "node", "left").join(links, "node", "left").withColumn("class", F.coalesce("class", "node"))
-    known = saved(known, "jaccard-join")
-    classes = known.groupBy("class").agg(F.min("first").alias("class_id"))
-    known = known.join(classes, "class").select("node", "class_id", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"))
-    return sketches.select("id", "node").join(known, "node", "left").select(
-        F.col("id").alias("doc_id"), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
-    )
+    return classified(docs, threshold, tolerance).select(F.col("id").alias("doc_id"), "class_id", "n_links")
 
 
 def near_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,11 +187,9 @@ def near_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_classes(table(spark, folder, "documents").select("doc_id", "text"))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
     """One document of each class, with its columns unchanged: that with the least ``doc_id``. Of
-    repeated rows one stays. Rows without a ``doc_id`` are compared among themselves only as far as
-    their texts differ."""
-    classes = near_classes(docs).filter("doc_id <=> class_id").select(F.col("doc_id").alias("id")).distinct()
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    kept = rows.join(classes, F.col("row.doc_id").eqNullSafe(F.col("id")), "left_semi")
-    return kept.withColumn("key", F.col("row.doc_id")).withColumn("of", F.sha2(F.coalesce("row.text", F.lit("")), 256)).dropDuplicates(["key", "of"]).select("row.*")
+    repeated rows one stays. Different texts under one ``doc_id`` stay or go together."""
+    kept = classified(docs, threshold, tolerance).filter("key = class_key").select("key").distinct()
+    rows = packed(docs, key=row_key(F.col("doc_id"), F.col("text")), digest=F.xxhash64("text"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key", "digest"]).select("row.*")

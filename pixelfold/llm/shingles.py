@@ -51,20 +51,30 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32)
 
 
-SKETCH_SCHEMA = "id long, node string, signature binary, shingles binary"
-SKETCH_ARROW = pa.schema([("id", pa.int64()), ("node", pa.string()), ("signature", pa.binary()), ("shingles", pa.binary())])
+SKETCH_SCHEMA = "id long, key long, node string, signature binary"
+SKETCH_ARROW = pa.schema([("id", pa.int64()), ("key", pa.int64()), ("node", pa.string()), ("signature", pa.binary())])
+SETS_SCHEMA = "node string, shingles binary"
+SETS_ARROW = pa.schema([("node", pa.string()), ("shingles", pa.binary())])
+
+
+def node_of(shingles: np.ndarray) -> str | None:
+    """A name that equal sets share; null for the empty set."""
+    return hashlib.blake2b(shingles.tobytes(), digest_size=12).hexdigest() if len(shingles) else None
 
 
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``id, text`` to ``id, node, signature, shingles``. Texts with equal sets share ``node``; it is
-    null for texts without words."""
+    """``id, key, text`` to ``id, key, node, signature``; the last two are null for texts without words."""
+    hashes = WordHashes()
+    for batch in batches:
+        sets = [shingle_set(text.as_py(), hashes) for text in batch["text"]]
+        nodes, signatures = [node_of(s) for s in sets], [signature(s).tobytes() if len(s) else None for s in sets]
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["key"], pa.array(nodes, pa.string()), pa.array(signatures, pa.binary())], schema=SKETCH_ARROW)
+
+
+def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``text`` to ``node, shingles``."""
     hashes = WordHashes()
     for batch in batches:
         for start in range(0, batch.num_rows, 256):
-            part, rows = batch.slice(start, 256), []
-            for i, text in zip(part["id"].to_pylist(), part["text"].to_pylist()):
-                found = shingle_set(text, hashes)
-                data = found.tobytes()
-                some = len(found) > 0
-                rows.append((i, hashlib.blake2b(data, digest_size=12).hexdigest() if some else None, signature(found).tobytes() if some else None, data if some else None))
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), SKETCH_ARROW)], schema=SKETCH_ARROW)
+            sets = [shingle_set(text.as_py(), hashes) for text in batch["text"].slice(start, 256)]
+            yield pa.RecordBatch.from_arrays([pa.array([node_of(s) for s in sets], pa.string()), pa.array([s.tobytes() for s in sets], pa.binary())], schema=SETS_ARROW)
