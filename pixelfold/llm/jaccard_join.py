@@ -126,10 +126,12 @@ def bucketed(nodes: DataFrame) -> DataFrame:
 
 
 def met_first(members: DataFrame) -> DataFrame:
-    """Every node of a bucket with the bucket's least node."""
-    firsts = members.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("last")).filter("a < last")
-    firsts = firsts.select("bucket", "a", every_salt().alias("salt"))
-    return members.withColumn("salt", salt("node")).join(firsts, ["bucket", "salt"]).filter("a < node").select("a", F.col("node").alias("b")).distinct()
+    """Every node of a bucket with the bucket's least and greatest node."""
+    ends = members.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("greatest")).filter("least < greatest")
+    ends = ends.select("bucket", "least", "greatest", every_salt().alias("salt"))
+    met = members.withColumn("salt", salt("node")).join(ends, ["bucket", "salt"])
+    met = met.select("node", "least", F.explode(F.array("least", "greatest")).alias("a"))
+    return met.filter("a != node and (a = least or node != least)").select("a", F.col("node").alias("b")).distinct()
 
 
 def met_across(members: DataFrame, classes: DataFrame) -> DataFrame:
