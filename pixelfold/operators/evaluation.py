@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelfold.functions.logits import argmax, cross_entropy, has_nan
@@ -21,18 +21,26 @@ def scored_rows(logged: DataFrame, root: str, classes: Sequence[str]) -> DataFra
     """Logged outputs once each, with ``label`` and ``label_idx`` from the file's class folder.
 
     A retried scoring task repeats whole rows; those collapse to one. Scores whose length
-    differs from the vocabulary's fail the job: their positions would name the wrong classes.
+    differs from the vocabulary's fail the job: their positions would name the wrong classes. The
+    check sits in ``logits``, which every metric reads.
     """
-    rows = logged.dropDuplicates(["run", "epoch", "path", "scored_at"])
-    rows = rows.withColumn("label", label_from_path("path", root))
+    rows = logged.distinct().withColumn("label", label_from_path("path", root))
     n = len(classes)
     wrong = F.col("logits").isNotNull() & (F.size("logits") != n)
     message = F.concat(
         F.lit("logits hold "), F.size("logits").cast("string"), F.lit(f" scores but the class vocabulary has {n} names")
     )
-    return rows.withColumn(
-        "label_idx", F.when(wrong, F.raise_error(message).cast("int")).otherwise(vocabulary_index("label", classes))
-    )
+    checked = F.when(wrong, F.raise_error(message).cast("array<float>")).otherwise(F.col("logits"))
+    return rows.withColumn("logits", checked).withColumn("label_idx", vocabulary_index("label", classes))
+
+
+def newest_scores(scored: DataFrame) -> DataFrame:
+    """One row per ``run, path``: a retry may have logged other scores for the same picture.
+
+    The latest ``scored_at`` wins; ties go to the later epoch, then to the greater logits.
+    """
+    newest = F.max(F.struct("scored_at", "epoch", "logits", "label", "label_idx")).alias("newest")
+    return scored.groupBy("run", "path").agg(newest).select("run", "path", "newest.*")
 
 
 def predict_class(scored: DataFrame) -> DataFrame:
@@ -72,7 +80,23 @@ def evaluate_scores(scored: DataFrame, by: Sequence[str] = ("run",)) -> DataFram
 
 
 def decode_predictions(scored: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """``run, path, pred_idx, pred_label`` for rows with usable scores."""
+    """``run, path, pred_idx, pred_label`` for every run and path with usable scores."""
     rows = scored.filter(F.col("logits").isNotNull() & ~has_nan("logits"))
-    rows = predict_class(rows)
+    rows = predict_class(newest_scores(rows))
     return rows.select("run", "path", "pred_idx", vocabulary_label("pred_idx", classes).alias("pred_label"))
+
+
+def class_confusion(logged: DataFrame, run_classes: DataFrame, root: str) -> DataFrame:
+    """``run, label, pred_label, n, share``: how often a run takes one class for another.
+
+    ``run_classes`` has ``run`` and ``classes``, the names of the run's outputs in order. Runs
+    without such a list and rows without usable scores are left out. ``share`` is the part of the
+    run's rows of that label.
+    """
+    rows = logged.distinct().filter(F.col("logits").isNotNull() & ~has_nan("logits"))
+    names = run_classes.filter("classes is not null").distinct()
+    rows = rows.join(names, "run").select(
+        "run", label_from_path("path", root).alias("label"), F.get("classes", argmax("logits")).alias("pred_label")
+    )
+    counts = rows.groupBy("run", "label", "pred_label").agg(F.count("*").alias("n"))
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("run", "label")))

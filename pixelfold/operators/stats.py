@@ -159,7 +159,9 @@ def cached_channel_stats(
     import uuid
 
     spark = files.sparkSession
-    fp = fingerprint(files).first()["fingerprint"]
+    # Other sizes and placeholders give other statistics of the same files.
+    settings = "native" if size is None else f"{size[0]}x{size[1]}"
+    fp = f"{fingerprint(files).first()['fingerprint']}-{settings}-{placeholder}"
     where = f"{cache.rstrip('/')}/fingerprint={fp}"
     done = completed_dirs(spark, f"{where}/*")
     if not done:
@@ -179,6 +181,25 @@ def stats_lists(stats: DataFrame) -> tuple[list[float], list[float]]:
     return [float(r["mean"]) for r in rows], [float(r["std"]) for r in rows]
 
 
+def run_stats_or_default(runs: DataFrame, saved: DataFrame) -> DataFrame:
+    """``run, channel, mean, std, is_default`` for channels 0 to 2 of every run in ``runs``.
+
+    ``saved`` has ``run`` and the lists ``mean`` and ``std``. A run that lacks either list takes the
+    common defaults for photos for both.
+    """
+    from pixelfold.operators.transforms import DEFAULT_MEAN, DEFAULT_STD
+
+    numbers = lambda values: F.array(*[F.lit(float(v)) for v in values])
+    whole = saved.filter("mean is not null and std is not null")
+    stats = whole.groupBy(F.col("run").alias("of")).agg(F.max(F.struct("mean", "std")).alias("stats"))
+    rows = runs.select("run").distinct().join(stats, F.col("run") == F.col("of"), "left").select(
+        "run", F.col("stats").isNull().alias("is_default"),
+        F.coalesce("stats.mean", numbers(DEFAULT_MEAN)).alias("means"), F.coalesce("stats.std", numbers(DEFAULT_STD)).alias("stds"),
+    )
+    rows = rows.select("run", "is_default", "stds", F.posexplode("means").alias("channel", "mean"))
+    return rows.select("run", "channel", "mean", F.get("stds", "channel").alias("std"), "is_default")
+
+
 def channel_stats_or_default(spark: SparkSession, cache: str) -> DataFrame:
     """``channel, mean, std``: statistics saved under ``cache`` by :func:`cached_channel_stats`,
     else the common defaults for photos (:data:`pixelfold.operators.transforms.DEFAULT_MEAN` and

@@ -2,7 +2,8 @@
 
 Every job reads its tables from a folder holding ``<name>.parquet`` files: the file listing
 ``image_files``, the ``class_folders`` table, the per-batch log ``batch_metrics``, run settings
-``run_configs``, logged classifier outputs ``eval_logits`` and network weights ``checkpoints``.
+``run_configs``, each run's class names ``run_classes``, saved channel statistics ``saved_stats``,
+logged classifier outputs ``eval_logits`` and network weights ``checkpoints``.
 """
 
 from __future__ import annotations
@@ -40,23 +41,21 @@ FROM kept GROUP BY path, split_part(rel, '/', 1)
 """
 
 
-# Most class names the model vocabulary may hold; the vocabulary is gathered on the driver.
-MAX_CLASSES = 100_000
-
-# DuckDB: the model vocabulary, a list of the manifest's labels in code-point order.
-MODEL_CLASSES_SQL = f"(SELECT list(label ORDER BY label) FROM (SELECT DISTINCT label FROM ({MANIFEST_SQL})))"
+# DuckDB: the class names that the runs were trained on.
+MODEL_CLASSES_SQL = "(SELECT any_value(classes) FROM run_classes)"
 
 
 def model_classes(spark: SparkSession, folder: str) -> tuple[str, ...]:
-    """Label vocabulary of the classifier: the class folders holding files, in code-point order.
+    """Class names of the classifier; position i of a logits array scores the i-th.
 
-    Position i of a logits array scores the i-th name. Only the distinct labels (one row per
-    class) reach the driver.
+    They belong to the trained runs, not to the listing: a class keeps its position when the
+    collection holds no pictures of it. Runs trained on different lists can't be evaluated together.
     """
-    labels = image_manifest(spark, folder).select("label").distinct().limit(MAX_CLASSES + 1).collect()
-    if len(labels) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    return tuple(sorted(r["label"] for r in labels))
+    known = table(spark, folder, "run_classes").select("classes").filter("classes is not null")
+    lists = known.distinct().limit(2).collect()
+    if len(lists) != 1:
+        raise ValueError("the runs share no single list of classes")
+    return tuple(lists[0]["classes"])
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

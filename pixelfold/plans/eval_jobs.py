@@ -19,26 +19,29 @@ _VOCAB = MODEL_CLASSES_SQL
 # DuckDB: logged outputs once each, with label, label_idx, NaN flag and prediction.
 SCORED_SQL = f"""
 WITH ev AS (
-  SELECT * FROM eval_logits
-  QUALIFY row_number() OVER (PARTITION BY run, epoch, path, scored_at) = 1
+  SELECT DISTINCT * FROM eval_logits
 ),
 lab AS (
   SELECT *, split_part(substr(path, {len(DATASET_ROOT) + 1}), '/', 1) AS label,
          list_transform(logits, lambda x: x::DOUBLE) AS z
   FROM ev
 )
-SELECT run, epoch, path, logits, label,
+SELECT run, epoch, path, scored_at, logits, label,
        (list_position({_VOCAB}, label) - 1)::INTEGER AS label_idx,
        list_bool_or(list_transform(z, lambda x: isnan(x))) AS nan,
        z
 FROM lab
 """
 
+# DuckDB: keeps the newest scores of each run and path.
+_NEWEST = """QUALIFY row_number() OVER (
+  PARTITION BY run, path ORDER BY scored_at DESC NULLS LAST, epoch DESC NULLS LAST, logits DESC NULLS LAST) = 1"""
+
 PREDICT_CLASS_SQL = f"""
 SELECT run, path, label_idx,
   CASE WHEN logits IS NOT NULL AND NOT nan
        THEN (list_position(z, list_max(z)) - 1)::INTEGER END AS pred_idx
-FROM ({SCORED_SQL})
+FROM ({SCORED_SQL}) {_NEWEST}
 """
 
 _HITS_SQL = f"""
@@ -49,7 +52,7 @@ SELECT *, (logits IS NOT NULL AND NOT nan AND list_position(z, list_max(z)) - 1
 FROM ({SCORED_SQL}) WHERE logits IS NOT NULL
 """
 
-CROSS_ENTROPY_SQL = f"SELECT run, path, label_idx, loss FROM ({_HITS_SQL})"
+CROSS_ENTROPY_SQL = f"SELECT run, path, label_idx, loss FROM ({_HITS_SQL}) {_NEWEST}"
 
 ACCURACY_SQL = f"""
 SELECT run, count(*)::BIGINT AS n, count(*) FILTER (WHERE hit)::BIGINT AS correct,
@@ -71,7 +74,16 @@ FROM ({_HITS_SQL}) GROUP BY run
 DECODE_LABELS_SQL = f"""
 SELECT run, path, (list_position(z, list_max(z)) - 1)::INTEGER AS pred_idx,
        {_VOCAB}[list_position(z, list_max(z))] AS pred_label
-FROM ({SCORED_SQL}) WHERE logits IS NOT NULL AND NOT nan
+FROM ({SCORED_SQL}) WHERE logits IS NOT NULL AND NOT nan {_NEWEST}
+"""
+
+CLASS_CONFUSION_SQL = f"""
+SELECT run, label, pred_label, n, n / sum(n) OVER (PARTITION BY run, label) AS share
+FROM (
+  SELECT s.run, label, c.classes[list_position(z, list_max(z))] AS pred_label, count(*)::BIGINT AS n
+  FROM ({SCORED_SQL}) s JOIN (SELECT DISTINCT * FROM run_classes) c ON c.run = s.run
+  WHERE logits IS NOT NULL AND NOT nan GROUP BY 1, 2, 3
+)
 """
 
 CHECKPOINT_PARAMETER_COUNTS_SQL = """
@@ -90,12 +102,12 @@ def _scored(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_class_query(spark: SparkSession, folder: str) -> DataFrame:
-    return E.predict_class(_scored(spark, folder)).select("run", "path", "label_idx", "pred_idx")
+    return E.predict_class(E.newest_scores(_scored(spark, folder))).select("run", "path", "label_idx", "pred_idx")
 
 
 def cross_entropy_query(spark: SparkSession, folder: str) -> DataFrame:
     rows = _scored(spark, folder).filter(F.col("logits").isNotNull())
-    return E.with_loss(rows).select("run", "path", "label_idx", "loss")
+    return E.with_loss(E.newest_scores(rows)).select("run", "path", "label_idx", "loss")
 
 
 def accuracy_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,6 +127,11 @@ def decode_labels_query(spark: SparkSession, folder: str) -> DataFrame:
     return E.decode_predictions(_scored(spark, folder), model_classes(spark, folder))
 
 
+def class_confusion_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Which classes each run's classifier takes for which, to find classes that look alike."""
+    return E.class_confusion(table(spark, folder, "eval_logits"), table(spark, folder, "run_classes"), DATASET_ROOT)
+
+
 def checkpoint_parameter_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tensor and parameter counts, shape checks and NaN flags per saved checkpoint."""
     return parameter_counts(table(spark, folder, "checkpoints"))

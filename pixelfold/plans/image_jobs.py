@@ -14,7 +14,7 @@ from pixelfold.functions import imaging as K
 from pixelfold.operators import splits as S
 from pixelfold.operators import stats as ST
 from pixelfold.operators import transforms as TR
-from pixelfold.plans.common import SEED, image_manifest
+from pixelfold.plans.common import SEED, image_manifest, table
 from pixelfold.session import checkpoint_root, fresh_dir
 from pixelfold.sources.images import load_images
 
@@ -104,6 +104,23 @@ def cached_channel_stats_query(spark: SparkSession, folder: str, cache: str | No
     return ST.cached_channel_stats(files, cache or stats_cache_dir(spark), STATS_SIZE, PLACEHOLDER)
 
 
+# DuckDB: saved channel statistics of every run, or the defaults for photos.
+CHANNEL_STATS_OR_DEFAULT_SQL = """
+SELECT r.run, c.channel::INTEGER AS channel,
+       CASE WHEN s.run IS NULL THEN [0.485, 0.456, 0.406]::DOUBLE[] ELSE s.mean END[c.channel + 1] AS mean,
+       CASE WHEN s.run IS NULL THEN [0.229, 0.224, 0.225]::DOUBLE[] ELSE s.std END[c.channel + 1] AS std,
+       s.run IS NULL AS is_default
+FROM (SELECT DISTINCT run FROM run_configs) r
+CROSS JOIN (SELECT unnest([0, 1, 2]) AS channel) c
+LEFT JOIN (SELECT DISTINCT * FROM saved_stats WHERE mean IS NOT NULL AND std IS NOT NULL) s ON s.run = r.run
+"""
+
+
+def channel_stats_or_default_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel statistics that each run normalizes with: its saved ones if whole, else the defaults."""
+    return ST.run_stats_or_default(table(spark, folder, "run_configs"), table(spark, folder, "saved_stats"))
+
+
 def split_files(spark: SparkSession, folder: str) -> DataFrame:
     """Manifest rows with their 70/15/15 split and file bytes.
 

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("image_files", "class_folders", "run_configs", "batch_metrics", "eval_logits", "checkpoints")
+TABLES = ("image_files", "class_folders", "run_configs", "batch_metrics", "eval_logits", "checkpoints", "run_classes", "saved_stats")
 
 
 def data_dir(scale: str = "sf0.01") -> str:

@@ -6,10 +6,11 @@ import math
 
 import pytest
 
-from conftest import compare_with_sql
+from conftest import compare_with_sql, data_dir
 from pixelfold.functions.logits import argmax, cross_entropy
 from pixelfold.operators import splits as S
 from pixelfold.plans import eval_jobs as E
+from pixelfold.plans import image_jobs as I
 from pixelfold.plans import split_jobs as J
 
 CASES = [
@@ -29,6 +30,8 @@ CASES = [
     ("per_class_accuracy", E.per_class_accuracy_query, E.PER_CLASS_ACCURACY_SQL, ["run", "label"]),
     ("evaluate_final_checkpoints", E.evaluate_final_checkpoints, E.EVALUATE_FINAL_CHECKPOINTS_SQL, ["run"]),
     ("decode_labels", E.decode_labels_query, E.DECODE_LABELS_SQL, ["run", "path"]),
+    ("class_confusion", E.class_confusion_query, E.CLASS_CONFUSION_SQL, ["run", "label", "pred_label"]),
+    ("channel_stats_or_default", I.channel_stats_or_default_query, I.CHANNEL_STATS_OR_DEFAULT_SQL, ["run", "channel"]),
     ("checkpoint_parameter_counts", E.checkpoint_parameter_counts, E.CHECKPOINT_PARAMETER_COUNTS_SQL, ["run", "epoch"]),
 ]
 
@@ -101,6 +104,28 @@ def test_empty_manifest_fails(spark):
         validate_manifest(empty).collect()
 
 
+def test_classes_without_pictures_keep_their_names(spark):
+    # The small collection has no pictures of some classes that the runs were trained on.
+    small = data_dir("sf0.001")
+    names = {r["run"]: r["classes"] for r in spark.read.parquet(f"{small}/run_classes.parquet").collect()}
+    rows = E.decode_labels_query(spark, small).collect()
+    assert rows and all(r["pred_label"] == names[r["run"]][r["pred_idx"]] for r in rows)
+    assert E.accuracy_query(spark, small).count() > 0
+
+
+def test_newest_scores_win(spark):
+    import datetime as dt
+
+    from pixelfold.operators import evaluation as EV
+
+    # made-up retries of one picture: a later one with other scores, listed twice
+    day = lambda d: dt.datetime(2026, 1, d)
+    rows = [("r", 1, "file:/x/A/a.png", s, t) for s, t in [([3.0, 1.0], day(1)), ([1.0, 3.0], day(2)), ([1.0, 3.0], day(2)), ([0.0, 9.0], None)]]
+    logged = spark.createDataFrame(rows, "run string, epoch int, path string, logits array<float>, scored_at timestamp")
+    got = EV.decode_predictions(EV.scored_rows(logged, "file:/x/", ["A", "B"]), ["A", "B"]).collect()
+    assert [(r["pred_idx"], r["pred_label"]) for r in got] == [(1, "B")]
+
+
 def test_scores_must_match_the_vocabulary(spark):
     import datetime as dt
 
