@@ -147,9 +147,13 @@ def cached_channel_stats(
     cache: str,
     size: tuple[int, int] | None = (256, 256),
     placeholder: int | None = 224,
+    listed: DataFrame | None = None,
 ) -> DataFrame:
     """Statistics of ``files`` (``filepath, modification_time, content``), cached by fingerprint.
 
+    ``listed`` may give the same files without ``content``; a saved result is then found without
+    reading any file bytes.
+
     Results live under ``cache/fingerprint=<digest>/<write time>-<run id>``: a completed entry with the same
     digest is read back, otherwise the statistics are computed and written to a new run folder.
     A changed input set has a new digest, so it never reads an old result. Nothing is deleted:
@@ -161,7 +165,7 @@ def cached_channel_stats(
     spark = files.sparkSession
     # Other sizes and placeholders give other statistics of the same files.
     settings = "native" if size is None else f"{size[0]}x{size[1]}"
-    fp = f"{fingerprint(files).first()['fingerprint']}-{settings}-{placeholder}"
+    fp = f"{fingerprint(files if listed is None else listed).first()['fingerprint']}-{settings}-{placeholder}"
     where = f"{cache.rstrip('/')}/fingerprint={fp}"
     done = completed_dirs(spark, f"{where}/*")
     if not done:

@@ -101,7 +101,8 @@ def stats_cache_dir(spark: SparkSession) -> str:
 
 def cached_channel_stats_query(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
     files = files_with_content(spark, folder).select("filepath", "modification_time", "content")
-    return ST.cached_channel_stats(files, cache or stats_cache_dir(spark), STATS_SIZE, PLACEHOLDER)
+    listed = image_manifest(spark, folder)
+    return ST.cached_channel_stats(files, cache or stats_cache_dir(spark), STATS_SIZE, PLACEHOLDER, listed)
 
 
 # DuckDB: saved channel statistics of every run, or the defaults for photos.
@@ -151,7 +152,10 @@ def flag_lighting_variation_query(spark: SparkSession, folder: str, threshold: f
 
 
 def preprocessing_preview_query(spark: SparkSession, folder: str) -> DataFrame:
-    return TR.preprocessing_preview(decoded(spark, folder), TR.DEFAULT_MEAN, TR.DEFAULT_STD, RESIZE, CROP)
+    """The collection's first image before and after preprocessing. Only that file is decoded."""
+    first = image_manifest(spark, folder).agg(F.min("filepath")).first()[0]
+    files = files_with_content(spark, folder).filter(F.col("filepath") == F.lit(first))
+    return TR.preprocessing_preview(load_images(files, placeholder=PLACEHOLDER), TR.DEFAULT_MEAN, TR.DEFAULT_STD, RESIZE, CROP)
 
 
 def _train_stats(spark: SparkSession, folder: str) -> tuple[list[float], list[float]]:

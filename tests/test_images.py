@@ -315,3 +315,22 @@ def test_lighting_variation_matches_brute_force(spark):
         mean = r["stored_sum"] / r["stored_count"]
         std = math.sqrt(max(r["stored_sumsq"] / r["stored_count"] - mean * mean, 0.0))
         assert std == pytest.approx(float(arr.astype(np.float64).std()), rel=1e-9)
+
+
+def test_preview_shows_the_first_file(spark):
+    from conftest import data_dir
+    from pixelfold.plans import image_jobs
+    from pixelfold.plans.common import image_manifest
+
+    small = data_dir("sf0.001")
+    first = image_manifest(spark, small).orderBy("filepath").first()["filepath"]
+    got = image_jobs.preprocessing_preview_query(spark, small).collect()
+    assert [(r["filepath"], r["after_shape"], r["display_shape"]) for r in got] == [(first, [3, 32, 32], [32, 32, 3])]
+
+
+def test_saved_statistics_are_found_from_the_listing(spark, tmp_path):
+    from conftest import data_dir
+    from pixelfold.plans import image_jobs
+
+    runs = [image_jobs.cached_channel_stats_query(spark, data_dir("sf0.001"), str(tmp_path)).orderBy("channel").collect() for _ in range(2)]
+    assert runs[0] == runs[1] and len(list(tmp_path.glob("fingerprint=*/*"))) == 1
