@@ -9,6 +9,9 @@ A bucket of n nodes isn't expanded into n² pairs. All its nodes are compared wi
 node, and the confirmed pairs are joined into components. Then, in every bucket that still holds
 several components, each node outside the largest one is compared with all nodes of the others.
 Pairs left out are those already known to be in one class.
+
+Links are counted once the classes are known, as near texts always share a class. Large classes are
+cut into blocks that are compared two by two, and each comparison returns counts instead of pairs.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from pixelfold.llm.common import packed, saved, table
 from pixelfold.llm.shingles import SETS_SCHEMA, SIGNATURE, SKETCH_SCHEMA, sketch, whole_sets
-from pixelfold.session import arrow_map
+from pixelfold.session import arrow_map, ship_package
 
 THRESHOLD = 0.8
 #: A pair is dropped when it reaches the threshold with less than this probability.
@@ -35,6 +38,10 @@ STEP = 16
 #: Tasks over which the partners of one node or bucket are spread.
 SALTS = 16
 PAIRS_PER_TASK = 256
+#: Texts and bytes of shingles in one block of a class.
+BLOCK_NODES, BLOCK_BYTES = 512, 1 << 25
+#: Shingles that are compared at a time.
+WIDTH = 4096
 
 PAIR = "a string, b string"
 
@@ -146,13 +153,62 @@ def met_across(members: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.select("a", F.col("node").alias("b")).distinct()
 
 
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every two different sets."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    keep = shared[column]
+    owner, column = owner[keep], (np.cumsum(shared) - 1)[column[keep]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(shared.sum()), WIDTH):
+        low, high = np.searchsorted(column, [start, start + WIDTH])
+        held = np.zeros((len(sets), WIDTH), np.float32)
+        held[owner[low:high], column[low:high] - start] = 1
+        both += held @ held.T
+    return both
+
+
+def near_in_blocks(threshold: float):
+    """``node, near`` for two blocks of a class, or for one block and itself."""
+
+    def run(met: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in met["shingles"]]
+        sizes, block = np.array([len(s) for s in sets]), np.array(met["block"])
+        both = common_shingles(sets)
+        near = both >= threshold * (sizes[:, None] + sizes - both)
+        near &= ~np.eye(len(sets), dtype=bool) if met["low"][0] == met["high"][0] else block[:, None] != block
+        return pa.table({"node": met["node"], "near": near.sum(axis=1)})
+
+    return run
+
+
+def link_counts(classes: DataFrame, nodes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """``node, near``: how many different texts are near each node of ``classes``."""
+    sizes = classes.groupBy("class").agg(F.count("*").alias("n"))
+    pairs = classes.join(sizes.filter("n = 2"), "class").select("node", F.lit(1).cast("long").alias("near"))
+    larger = saved(classes.join(sizes.filter("n > 2"), "class"), "jaccard-join")
+    asked = larger.join(nodes, "node").select(F.col("first").alias("key")).distinct()
+    sets = arrow_map(texts.join(asked, "key", "left_semi").select("text"), whole_sets, SETS_SCHEMA).dropDuplicates(["node"])
+    members = saved(larger.join(sets, "node"), "jaccard-join")
+    blocks = members.groupBy("class").agg(F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum(F.length("shingles")) / BLOCK_BYTES)).alias("blocks"))
+    members = members.join(blocks, "class").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    met = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    met = met.select("class", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "shingles")
+    ship_package(classes.sparkSession)
+    counted = met.groupBy("class", "low", "high").applyInArrow(near_in_blocks(threshold), "node string, near long")
+    return pairs.union(counted.groupBy("node").agg(F.sum("near").alias("near")))
+
+
 def row_key(doc_id: Column, text: Column) -> Column:
     """The ``doc_id``, or a hash of the text where it is missing."""
     return F.coalesce(doc_id.cast("long"), F.xxhash64(text))
 
 
-def classified(docs: DataFrame, threshold: float, tolerance: float) -> DataFrame:
-    """``id, key, class_id, class_key, n_links`` for every row of ``doc_id, text``."""
+def classified(docs: DataFrame, threshold: float, tolerance: float, links: bool = False) -> DataFrame:
+    """``id, key, class_id, class_key`` and, if asked for, ``n_links`` for every row of ``doc_id, text``."""
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), row_key(F.col("doc_id"), F.col("text")).alias("key"), "text")
     sketches = saved(arrow_map(texts, sketch, SKETCH_SCHEMA), "jaccard-join")
     nodes = sketches.filter("node is not null").groupBy("node").agg(
@@ -162,26 +218,25 @@ def classified(docs: DataFrame, threshold: float, tolerance: float) -> DataFrame
     members = bucketed(nodes)
     near = confirmed(met_first(members), nodes, texts, threshold, tolerance)
     across = confirmed(met_across(members, components(near)), nodes, texts, threshold, tolerance)
-    near = near.union(across)
-    links = near.select("a").union(near.select("b")).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("near"))
-    known = nodes.drop("signature").join(components(near), "node", "left").join(links, "node", "left").withColumn("class", F.coalesce("class", "node"))
-    known = saved(known, "jaccard-join")
+    linked = components(near.union(across))
+    known = saved(nodes.drop("signature").join(linked, "node", "left").withColumn("class", F.coalesce("class", "node")), "jaccard-join")
     classes = known.groupBy("class").agg(F.min("first_id").alias("class_id"), F.min("first").alias("class_key"))
-    known = known.join(classes, "class").select("node", "class_id", "class_key", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"))
-    return sketches.select("id", "key", "node").join(known, "node", "left").select(
-        "id", "key", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("class_key", "key").alias("class_key"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
-    )
+    known = known.join(classes, "class").select("node", "class_id", "class_key", "copies")
+    columns = ["id", "key", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("class_key", "key").alias("class_key")]
+    if links:
+        known = known.join(link_counts(linked, nodes, texts, threshold), "node", "left")
+        columns.append(F.coalesce(F.col("copies") - 1 + F.coalesce("near", F.lit(0)), F.lit(0)).cast("long").alias("n_links"))
+    return sketches.select("id", "key", "node").join(known, "node", "left").select(*columns)
 
 
 def near_classes(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
     """``doc_id, class_id, n_links`` for every row of ``doc_id, text``.
 
-    ``class_id`` is the least ``doc_id`` of the class. ``n_links`` counts the confirmed links that hold
-    the document in its class: its copies, and the different texts it was compared with and found near.
-    Documents without words are alone in their class, with no links. Repeated rows are copies of each
-    other.
+    ``class_id`` is the least ``doc_id`` of the class. ``n_links`` counts the document's copies and all
+    different texts that are near it. Documents without words are alone in their class, with no links.
+    Repeated rows are copies of each other.
     """
-    return classified(docs, threshold, tolerance).select(F.col("id").alias("doc_id"), "class_id", "n_links")
+    return classified(docs, threshold, tolerance, links=True).select(F.col("id").alias("doc_id"), "class_id", "n_links")
 
 
 def near_documents(spark: SparkSession, folder: str) -> DataFrame:

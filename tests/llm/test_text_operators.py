@@ -42,6 +42,16 @@ def test_near_documents_share_a_class(docs):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3, 4, 5, 7, 8, 9]
 
 
+def test_every_near_text_is_counted_as_a_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 16)
+    base = prose(21, 200)
+    texts = [base[:i] + ["changed"] + base[i + 1 :] for i in range(0, 180, 3)] + [base[:160] + prose(22, 30)]
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    near = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    got = jaccard_join.near_classes(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    assert min(near[:-1]) >= 59 and {r.doc_id: r.n_links for r in got.collect()} == dict(enumerate(near))
+
+
 def test_posterior_keeps_pairs_at_the_threshold():
     needed = jaccard_join.least_matches(0.8, 1e-4)
     assert all(m < 0.8 * n for m, n in zip(needed, range(16, 129, 16))) and needed == sorted(needed) and needed[-1] > 64
