@@ -144,6 +144,15 @@ def test_recurring_templates_are_dropped(spark):
     assert got[9].kept_text is None and got[10].dropped == []
 
 
+def test_templates_with_names_and_passages_inside_lines_are_dropped(spark):
+    names = ["Anna", "Boris", "Chloe", "Dmitri"]
+    passage = " ".join(" ".join(prose(30 + i, 14)) + "." for i in range(4))
+    own = [[" ".join(prose(10 * i + j + 50, 20)) + "." for j in range(2)] for i in range(4)]
+    rows = [(i, f"{own[i][0]} {passage} {own[i][1]}\nPosted by {names[i]} in News\n{names[i]} has left a comment") for i in range(4)]
+    got = {r["row"]["doc_id"]: r for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i].kept_text == " ".join(own[i]) and got[i].dropped == [1, 2] and got[i].n_lines == 3 for i in range(4))
+
+
 def test_page_text_leaves_out_the_template(spark):
     page = "<html><body><nav><a>Home</a></nav><div class='cookie-notice'>We use it</div><div class=x><h1>T &amp; {0}</h1><p>Long  text of page {0} that<br>goes on<p>More</div><footer>End</footer><script>'</p>'</script></body></html>"
     rows = [(i, f"http://h/{i}", page.replace("{0}", str(i))) for i in range(3)] + [(7, None, None), (8, "http://h/8", "plain")]
