@@ -29,7 +29,9 @@ LEAST_COUNT = 2
 TIMES = 10
 #: Words that a part of the trie should hold at most.
 PART_WORDS = 1 << 15
-#: Levels that may be cut off.
+#: Words from which on a branch of the trie is divided.
+BRANCH_WORDS = 64
+#: Levels that may be cut off, all of one letter.
 CUT_LEVELS = 12
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -37,12 +39,12 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 def letter_words(docs: DataFrame, least: int = LEAST_LETTERS) -> DataFrame:
     """``doc_id, word``: every occurrence of a word of at least ``least`` letters, with A to Z in lower case. A word is a
     run of Latin letters that no letter precedes or follows. Null texts have none."""
-    found = F.regexp_extract_all("text", F.lit(LETTERS + "{%d,}" % least), F.lit(0))
+    found = F.regexp_extract_all("text", F.lit(f"(?<!{LETTERS}){LETTERS}{{{least},}}+"), F.lit(0))
     return docs.select("doc_id", F.explode(found).alias("word")).select("doc_id", F.translate("word", UPPER, LOWER).alias("word"))
 
 
-def letters_of(word: Column, group: str) -> Column:
-    return F.length(word) - F.length(F.translate(word, group, ""))
+def letters_of(word: Column, letter: str) -> Column:
+    return F.length(word) - F.length(F.replace(word, F.lit(letter)))
 
 
 def part_keys(counts: list[Column]) -> Column:
@@ -63,49 +65,65 @@ def one_apart(a: str, b: str) -> bool:
     """Whether ``b`` is ``a`` with one letter replaced or one added."""
     for i, (x, y) in enumerate(zip(a, b)):
         if x != y:
-            return a[i + 1 :] == b[i + 1 :] or a[i:] == b[i + 1 :]
+            return a[i + 1 :] == b[i + 1 :] or a[i:] == b[i + 1 :]  # replaced, or added
     return len(b) == len(a) + 1
 
 
 class CountTrie:
-    """The trie of one part, below its first ``cut`` levels: nested dictionaries by count, with lists of words at the
-    leaves."""
+    """The trie of one part, below its first ``cut`` levels: nested dictionaries by count. A branch with few words is not
+    divided further; it lists its words by their halves, of which one letter more, less or replaced leaves one as it is."""
 
-    def __init__(self, cut: int):
+    def __init__(self, cut: int, words: list[tuple[str, int]]):
         self.codes = {ord(c): None for group in GROUPS[:cut] for c in group} | {ord(c): group[0] for group in GROUPS[cut:] for c in group}
         self.levels = [group[0] for group in GROUPS[cut:]]
-        self.depth = len(self.levels) + 1
-        self.top: dict = {}
+        self.top = self.branch([(self.counts(word), word, n) for word, n in words], 0)
 
     def counts(self, word: str) -> list[int]:
         grouped = word.translate(self.codes)
-        counts = [grouped.count(c) for c in self.levels]
-        return [*counts, len(grouped) - sum(counts)]
-
-    def add(self, word: str, n: int) -> None:
-        node, (*path, last) = self.top, self.counts(word)
-        for count in path:
-            node = node.setdefault(count, {})
-        node.setdefault(last, []).append((word, n))
-
-    def near(self, word: str, spent: int) -> Iterator[tuple[str, int]]:
-        """Words of this part that :func:`part_keys` lets ``word`` find. ``spent`` is 1 after a surplus and 2 after a
-        deficit too."""
-        path, open_ = self.counts(word), [(self.top, 0, spent)]
+        counts = [*map(grouped.count, self.levels)]
+        counts.append(len(grouped) - sum(counts))
+        return counts
+
+    def branch(self, entries: list[tuple], level: int) -> dict | tuple[dict]:
+        found: dict = {}
+        if len(entries) > BRANCH_WORDS and level <= len(self.levels):
+            for entry in entries:
+                found.setdefault(entry[0][level], []).append(entry)
+            return {count: self.branch(below, level + 1) for count, below in found.items()}
+        for entry in entries:
+            word = entry[1]
+            # Words of this length look for it, and words one letter shorter.
+            for half in {(len(word) - 1) // 2, (len(word) - 2) // 2}:
+                found.setdefault((word[:half], 0), []).append(entry)
+                found.setdefault((word[len(word) - half :], 1), []).append(entry)
+        return (found,)
+
+    def near(self, words: list[tuple[str, int]], spent: int) -> Iterator[tuple[str, int, str, int]]:
+        """For each of ``words`` those of this part that :func:`part_keys` lets it find, both with their counts. ``spent`` is
+        1 after a surplus and 2 after a deficit too. Words on the same path are searched for together."""
+        open_ = [([(self.counts(word), word, n) for word, n in words], self.top, 0, spent)]
         while open_:
-            node, level, used = open_.pop()
-            if level == self.depth:
-                for other, n in node:
-                    if (used or other > word) and one_apart(word, other):
-                        yield other, n
+            asked, node, level, used = open_.pop()
+            if isinstance(node, tuple):
+                for entry in asked:
+                    word = entry[1]
+                    half = (len(word) - 1) // 2
+                    halves = node[0].get((word[:half], 0), ()), node[0].get((word[len(word) - half :], 1), ())
+                    for _, other, n in {e[1]: e for found in halves for e in found if used or e > entry}.values():
+                        if one_apart(word, other):
+                            yield word, entry[2], other, n
                 continue
-            count = path[level]
-            if count in node:
-                open_.append((node[count], level + 1, used))
-            if not used and count + 1 in node:
-                open_.append((node[count + 1], level + 1, 1))
-            if used == 1 and count - 1 in node:
-                open_.append((node[count - 1], level + 1, 2))
+            by_count: dict[int, list] = {}
+            for entry in asked:
+                by_count.setdefault(entry[0][level], []).append(entry)
+            for count, some in by_count.items():
+                if count in node:
+                    open_.append((some, node[count], level + 1, used))
+                if not used:
+                    if count + 1 in node:
+                        open_.append((some, node[count + 1], level + 1, 1))
+                elif used == 1 and count - 1 in node:
+                    open_.append((some, node[count - 1], level + 1, 2))
 
 
 NEAR = pa.schema([("word", pa.string()), ("near", pa.string()), ("near_n", pa.int64())])
@@ -113,17 +131,14 @@ NEAR = pa.schema([("word", pa.string()), ("near", pa.string()), ("near_n", pa.in
 
 def part_searcher(cut: int):
     def run(part: pa.Table) -> pa.Table:
-        rows = list(zip(*(part[c].to_pylist() for c in ("word", "n", "spent"))))
-        trie = CountTrie(cut)
-        for word, n, spent in rows:
-            if not spent:
-                trie.add(word, n)
-        found: tuple[list, list, list] = ([], [], [])
-        if trie.top:
-            for word, n, spent in rows:
-                for other, other_n in trie.near(word, spent):
-                    for column, values in zip(found, ((word, other), (other, word), (other_n, n))):
-                        column += values
+        words: tuple[list, list, list] = ([], [], [])
+        for word, n, spent in zip(*(part[c].to_pylist() for c in ("word", "n", "spent"))):
+            words[spent].append((word, n))
+        trie, found = CountTrie(cut, words[0]), ([], [], [])
+        for spent, asked in enumerate(words):
+            for word, n, other, other_n in trie.near(asked, spent):
+                for column, values in zip(found, ((word, other), (other, word), (other_n, n))):
+                    column += values
         return pa.table([pa.array(c, f.type) for c, f in zip(found, NEAR)], NEAR)
 
     return run
