@@ -19,6 +19,8 @@ from pixelfold.operators.ranking import positions
 
 SPLITS = ("train", "val", "test")
 DEC = "decimal(38,0)"
+# Classes whose quotas and bounds are broadcast.
+MOST_CLASSES = 1_000_000
 
 
 def _largest_remainder(counts: DataFrame, n_col: str, total: Column, take: Column, label: str, out: str) -> DataFrame:
@@ -44,6 +46,11 @@ def _largest_remainder(counts: DataFrame, n_col: str, total: Column, take: Colum
     ).drop("_base", "_rem", "_short", "_rank")
 
 
+def if_small(per_class: DataFrame, most_rows: int = MOST_CLASSES) -> DataFrame:
+    """Marks a table of one row per class for broadcasting, unless it has more than ``most_rows`` rows."""
+    return F.broadcast(per_class) if per_class.limit(most_rows + 1).count() <= most_rows else per_class
+
+
 def class_sizes(df: DataFrame, label: str = "label") -> DataFrame:
     """Rows per class: ``label, n``."""
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
@@ -104,7 +111,7 @@ def stratified_split(
     quotas = holdout_quotas(class_sizes(df, label), train_size, label).select(label, "train_n")
     n_classes = quotas.count()
     ranked = _ranked(df, label, key, seed, n_classes)
-    joined = ranked.join(F.broadcast(quotas), label)
+    joined = ranked.join(F.broadcast(quotas) if n_classes <= MOST_CLASSES else quotas, label)
     return joined.withColumn(
         "split", F.when(F.col("_pos") < F.col("train_n"), "train").otherwise("rest")
     ).drop("_pos", "train_n")
@@ -123,7 +130,7 @@ def train_val_test_split(
     )
     n_classes = quotas.count()
     ranked = _ranked(df, label, key, seed, n_classes)
-    joined = ranked.join(F.broadcast(quotas), label)
+    joined = ranked.join(F.broadcast(quotas) if n_classes <= MOST_CLASSES else quotas, label)
     pos = F.col("_pos")
     split = (
         F.when(pos < F.col("train_n"), "train")
@@ -133,6 +140,22 @@ def train_val_test_split(
     return joined.withColumn("split", split).drop("_pos", "train_n", "val_n")
 
 
+def split_bounds(splits: DataFrame, label: str = "label", key: str = "filepath", seed: int = 42) -> DataFrame:
+    """``label, last_train, last_val``: where the parts of :func:`train_val_test_split` end in each class's seeded order.
+
+    One row per class tells the part of any of its rows, so rows with large columns need no join by key.
+    """
+    place = F.struct(seeded_hash(seed, key).alias("h"), F.col(key).alias("key"))
+    return splits.groupBy(label).agg(*[F.max(F.when(F.col("split") == s, place)).alias(f"last_{s}") for s in ("train", "val")])
+
+
+def with_split(df: DataFrame, bounds: DataFrame, label: str = "label", key: str = "filepath", seed: int = 42) -> DataFrame:
+    """Adds ``split`` to rows that were split with ``seed``, from the bounds of their classes."""
+    place = F.struct(seeded_hash(seed, key).alias("h"), F.col(key).alias("key"))
+    split = F.when(place <= F.col("last_train"), "train").when(place <= F.col("last_val"), "val").otherwise("test")
+    return df.join(if_small(bounds), label).withColumn("split", split).drop("last_train", "last_val")
+
+
 def seeded_shuffle(df: DataFrame, key: str = "filepath", seed: int = 42) -> DataFrame:
     """Adds ``position``: a permutation 0..N-1 fixed by the seed and the keys."""
     hashed = df.withColumn("_h", seeded_hash(seed, key))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixelfold.functions.paths import IMAGE_EXTENSIONS
 from pixelfold.session import table_path
-from pixelfold.sources.listing import filter_extensions, manifest, read_class_folders, read_listing, with_labels
+from pixelfold.sources.listing import current_files, filter_extensions, manifest, read_class_folders, read_listing, with_labels
 
 # Folder of the labelled photo collection, as it appears in the listing's paths.
 DATASET_ROOT = "file:/mnt/datasets/pest_photos/train/"
@@ -83,7 +83,6 @@ def image_manifest(
     spark: SparkSession,
     folder: str,
     with_header: bool = False,
-    with_content: bool = False,
     recursive: bool = True,
     with_digest: bool = False,
 ) -> DataFrame:
@@ -94,6 +93,10 @@ def image_manifest(
         IMAGE_EXTENSIONS,
         recursive=recursive,
         with_header=with_header,
-        with_content=with_content,
         with_digest=with_digest,
     )
+
+
+def current_image_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest's rows with their file bytes, straight from the scan."""
+    return current_files(listing(spark, folder), DATASET_ROOT, IMAGE_EXTENSIONS)

@@ -14,7 +14,7 @@ from pixelfold.functions import imaging as K
 from pixelfold.operators import splits as S
 from pixelfold.operators import stats as ST
 from pixelfold.operators import transforms as TR
-from pixelfold.plans.common import SEED, image_manifest, table
+from pixelfold.plans.common import SEED, current_image_files, image_manifest, table
 from pixelfold.session import checkpoint_root, fresh_dir
 from pixelfold.sources.images import load_images
 
@@ -24,13 +24,9 @@ STATS_SIZE = (256, 256)
 PLACEHOLDER = 224
 
 
-def files_with_content(spark: SparkSession, folder: str) -> DataFrame:
-    return image_manifest(spark, folder, with_content=True)
-
-
 def decoded(spark: SparkSession, folder: str, on_error: str = "placeholder") -> DataFrame:
     """Every manifest image as RGB, black placeholders for undecodable files."""
-    return load_images(files_with_content(spark, folder), on_error=on_error, placeholder=PLACEHOLDER)
+    return load_images(current_image_files(spark, folder), on_error=on_error, placeholder=PLACEHOLDER)
 
 
 def load_images_query(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -83,7 +79,7 @@ def apply_transforms_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_stats_query(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of every manifest image (placeholders included) after a 256 x 256 resize."""
-    return ST.channel_stats_of_files(files_with_content(spark, folder), STATS_SIZE, PLACEHOLDER)
+    return ST.channel_stats_of_files(current_image_files(spark, folder), STATS_SIZE, PLACEHOLDER)
 
 
 def approx_channel_stats_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +87,7 @@ def approx_channel_stats_query(spark: SparkSession, folder: str) -> DataFrame:
 
     The sums are exact and cost one decode per file, well inside the allowed error.
     """
-    return ST.channel_stats_of_files(files_with_content(spark, folder), None, None)
+    return ST.channel_stats_of_files(current_image_files(spark, folder), None, None)
 
 
 def stats_cache_dir(spark: SparkSession) -> str:
@@ -100,7 +96,7 @@ def stats_cache_dir(spark: SparkSession) -> str:
 
 
 def cached_channel_stats_query(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
-    files = files_with_content(spark, folder).select("filepath", "modification_time", "content")
+    files = current_image_files(spark, folder).select("filepath", "modification_time", "content")
     listed = image_manifest(spark, folder)
     return ST.cached_channel_stats(files, cache or stats_cache_dir(spark), STATS_SIZE, PLACEHOLDER, listed)
 
@@ -125,24 +121,27 @@ def channel_stats_or_default_query(spark: SparkSession, folder: str) -> DataFram
 def split_files(spark: SparkSession, folder: str) -> DataFrame:
     """Manifest rows with their 70/15/15 split and file bytes.
 
-    The split is computed on metadata; the bytes join it by path, so pixels cross one shuffle.
+    The split is made on metadata. What reaches the rows with bytes is where each class's parts end.
     """
-    m = image_manifest(spark, folder, with_content=True)
-    splits = S.train_val_test_split(m.select("filepath", "label"), seed=SEED).select("filepath", "split")
-    return m.join(splits, "filepath")
+    splits = S.train_val_test_split(image_manifest(spark, folder).select("filepath", "label"), seed=SEED)
+    bounds = S.split_bounds(splits, seed=SEED)
+    target = fresh_dir(spark, "split_bounds")
+    bounds.write.parquet(target)
+    return S.with_split(current_image_files(spark, folder), spark.read.schema(bounds.schema).parquet(target), seed=SEED)
 
 
 def training_channel_stats(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
     """Statistics of the training split after a 256 x 256 resize, cached by the train set's fingerprint."""
     train = split_files(spark, folder).filter(F.col("split") == "train")
     files = train.select("filepath", "modification_time", "content")
-    stats = ST.cached_channel_stats(files, cache or stats_cache_dir(spark), STATS_SIZE, PLACEHOLDER)
+    listed = train.select("filepath", "modification_time")
+    stats = ST.cached_channel_stats(files, cache or stats_cache_dir(spark), STATS_SIZE, PLACEHOLDER, listed)
     return stats.select(*ST.STATS_COLUMNS)
 
 
 def flag_lighting_variation_query(spark: SparkSession, folder: str, threshold: float = 80.0) -> DataFrame:
     """Population std of the stored samples of multi-band images, flagged above ``threshold``."""
-    imgs = load_images(files_with_content(spark, folder), on_error="drop", keep=["filepath"], stored_stats=True)
+    imgs = load_images(current_image_files(spark, folder), on_error="drop", keep=["filepath"], stored_stats=True)
     multi = imgs.filter(F.col("stored_bands") > 1)
     mean = F.col("stored_sum") / F.col("stored_count")
     std = F.sqrt(F.greatest(F.col("stored_sumsq") / F.col("stored_count") - mean * mean, F.lit(0.0)))
@@ -154,7 +153,7 @@ def flag_lighting_variation_query(spark: SparkSession, folder: str, threshold: f
 def preprocessing_preview_query(spark: SparkSession, folder: str) -> DataFrame:
     """The collection's first image before and after preprocessing. Only that file is decoded."""
     first = image_manifest(spark, folder).agg(F.min("filepath")).first()[0]
-    files = files_with_content(spark, folder).filter(F.col("filepath") == F.lit(first))
+    files = current_image_files(spark, folder).filter(F.col("filepath") == F.lit(first))
     return TR.preprocessing_preview(load_images(files, placeholder=PLACEHOLDER), TR.DEFAULT_MEAN, TR.DEFAULT_STD, RESIZE, CROP)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.operators import profile as P
-from pixelfold.plans.common import MANIFEST_SQL, class_folders, image_manifest, labelled_images
+from pixelfold.plans.common import current_image_files, MANIFEST_SQL, class_folders, image_manifest, labelled_images
 from pixelfold.session import fresh_dir
 from pixelfold.sources.images import load_images, probe_images
 
@@ -220,7 +220,7 @@ def quality_report_query(spark: SparkSession, folder: str) -> DataFrame:
     """
     meta = image_metadata(spark, folder)
     sample = P.sample_per_class(meta, k=2)
-    files = image_manifest(spark, folder, with_content=True).select("filepath", "content")
+    files = current_image_files(spark, folder).select("filepath", "content")
     picked = files.join(F.broadcast(sample.select("filepath")), "filepath")
     decoded = load_images(picked, keep=["filepath"], stored_stats=True)
     std = decoded.select(

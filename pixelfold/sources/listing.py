@@ -4,8 +4,8 @@ A listing has one row per listed file: ``path, modification_time, length, conten
 either from a table written earlier (``read_listing``) or straight from a folder through Spark's
 ``binaryFile`` source (``read_folder``). The manifest keeps, for every path, the most recently
 modified row, labels it by its first folder under the dataset root and keeps image extensions
-only. Path filters run before the de-duplicating shuffle, and the file bytes are carried through
-that shuffle only when a caller asks for them.
+only. Path filters run before the de-duplicating shuffle. Jobs on file bytes use ``current_files``, which finds
+the rows to read from paths and times alone, so the bytes go from the scan straight to the decoder.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ from pyspark.sql import types as T
 
 from pixelfold.functions.headers import HEADER_BYTES
 from pixelfold.functions.paths import IMAGE_EXTENSIONS, extension, folder_depth, label_from_path
+from pixelfold.session import fresh_dir
+
+# Paths listed more than once that are broadcast, about 200 bytes each.
+MOST_REPEATED = 5_000_000
 
 LISTING_SCHEMA = T.StructType(
     [
@@ -122,6 +126,31 @@ def manifest(
     return latest.select(*cols)
 
 
+def current_files(
+    listing: DataFrame, root: str, extensions: Sequence[str] = IMAGE_EXTENSIONS, most_repeated: int = MOST_REPEATED
+) -> DataFrame:
+    """The rows of :func:`manifest` with their ``content``, which isn't shuffled. ``listing`` must be read from Parquet.
+
+    A first pass over paths and times finds the paths that are listed more than once, and which row of each is current.
+    They are few in most listings and are broadcast to the scan of the bytes; a listing with more than ``most_repeated``
+    of them takes the way through the shuffle. Where the scan has fewer tasks than the cluster has cores, as with a
+    small listing in one file, rows are dealt out once so that all cores decode.
+    """
+    spark = listing.sparkSession
+    row = F.struct("modification_time", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    files = with_labels(filter_extensions(listing.select("*", row.alias("version")), extensions), root)
+    repeated = files.groupBy(F.col("path").alias("repeated_path")).agg(F.max("version").alias("current"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    target = fresh_dir(spark, "repeated_paths")
+    repeated.write.parquet(target)
+    repeated = spark.read.schema(repeated.schema).parquet(target)
+    if repeated.count() > most_repeated:
+        return manifest(listing, root, extensions, with_content=True)
+    current = files.join(F.broadcast(repeated), F.col("path") == F.col("repeated_path"), "left").filter("current IS NULL OR version = current")
+    if listing.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        current = current.repartition(spark.sparkContext.defaultParallelism, "path")
+    return current.select(F.col("path").alias("filepath"), "label", "modification_time", "length", "extension", "content")
+
+
 def validate_manifest(manifest_df: DataFrame) -> DataFrame:
     """One row ``n_images, n_classes``; evaluating it fails when the manifest is empty."""
     stats = manifest_df.agg(

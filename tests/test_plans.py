@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
-from pixelfold.plans import common, profile_jobs, split_jobs
+from pyspark.sql import functions as F
+
+from pixelfold.plans import common, image_jobs, profile_jobs, split_jobs
+from pixelfold.sources.listing import current_files
 
 
 def _plan(df) -> str:
@@ -50,3 +53,26 @@ def test_profile_shuffles_no_file_bytes(spark, folder):
     for df in (profile_jobs.class_exemplars_query(spark, folder), split_jobs.split_count_report_query(spark, folder)):
         inputs = _exchange_inputs(df)
         assert inputs and all("content#" not in i for i in inputs), inputs
+
+
+def test_file_bytes_go_from_the_scan_to_the_decoder(spark, folder, monkeypatch):
+    # as on a cluster whose scans have a task for every core
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", property(lambda self: 1))
+    jobs = (image_jobs.decoded, image_jobs.split_files, image_jobs.channel_stats_query, image_jobs.preprocess_eval_query, profile_jobs.quality_report_query)
+    for job in jobs:
+        inputs = _exchange_inputs(job(spark, folder))
+        assert all("content#" not in i and "data#" not in i for i in inputs), (job.__name__, inputs)
+
+
+def test_current_files_match_the_manifest(spark, folder):
+    listed = common.listing(spark, folder)
+    columns = ["filepath", "label", "modification_time", "length", "extension", "digest"]
+    want = common.image_manifest(spark, folder, with_digest=True).select(columns).collect()
+    for most in (0, 1000):
+        found = current_files(listed, common.DATASET_ROOT, most_repeated=most).withColumn("digest", F.xxhash64("content"))
+        assert sorted(found.select(columns).collect()) == sorted(want)
+
+
+def test_bounds_give_the_split(spark, folder):
+    want = split_jobs.train_val_test_split_query(spark, folder).collect()
+    assert sorted(image_jobs.split_files(spark, folder).select("filepath", "label", "split").collect()) == sorted(want)
