@@ -227,3 +227,33 @@ def assign_batches(
         F.col("epoch").cast("int"),
         F.floor(F.col("position") / batch_size).cast("bigint").alias("batch_id"),
     )
+
+
+def membership_audit(manifest: DataFrame, assigned: DataFrame, train_size: float = 0.7, label: str = "label", key: str = "filepath") -> DataFrame:
+    """``label, n, n_missing, n_repeated, n_foreign, max_gap, passed`` for every class of the manifest or the assignment.
+
+    ``n`` counts the manifest's rows, ``n_missing`` those in no split, ``n_repeated`` the keys assigned more than once and
+    ``n_foreign`` assigned keys outside the manifest. ``max_gap`` is the largest difference between a split's rows and its
+    unrounded quota: training takes ``train_size`` of all rows, and validation and test share what it leaves. An assignment
+    is sound if nothing is missing, repeated or foreign and no gap exceeds one row.
+    """
+    per_key = assigned.groupBy(key).agg(F.first(label).alias("_label"), F.count("*").alias("_times"), *[F.count_if(F.col("split") == s).alias(s) for s in SPLITS])
+    both = manifest.select(key, label).withColumn("_listed", F.lit(True)).join(per_key, key, "full")
+    listed, times = F.col("_listed").isNotNull(), F.coalesce("_times", F.lit(0))
+    per_class = both.groupBy(F.coalesce(label, "_label").alias(label)).agg(
+        F.count_if(listed).alias("n"), F.count_if(times == 0).alias("n_missing"), F.count_if(times > 1).alias("n_repeated"),
+        F.count_if(~listed).alias("n_foreign"), *[F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in SPLITS],
+    )
+    everything = Window.partitionBy(F.lit(0))  # one row per class
+    total, left = F.sum("n").over(everything), F.greatest(F.col("n") - F.col("train"), F.lit(0))
+    num, den = _fraction(train_size)
+    sized = per_class.withColumn("_left", left).withColumn("_total", total).withColumn("_rest", F.sum("_left").over(everything))
+    quota = {
+        "train": F.try_divide(F.col("n") * F.floor(F.col("_total") * num / den), "_total"),
+        "val": F.try_divide(F.col("_left") * F.floor(F.col("_rest") / 2), "_rest"),
+    }
+    quota["test"] = F.col("_left") - F.coalesce(quota["val"], F.lit(0))
+    gaps = F.greatest(*[F.abs(F.col(s) - F.coalesce(q, F.lit(0.0))) for s, q in quota.items()]).cast("double")
+    out = sized.withColumn("max_gap", gaps)
+    clean = (F.col("n_missing") + F.col("n_repeated") + F.col("n_foreign") == 0) & (F.col("max_gap") <= 1)
+    return out.select(label, "n", "n_missing", "n_repeated", "n_foreign", "max_gap", clean.alias("passed"))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.operators import profile as P
-from pixelfold.plans.common import current_image_files, MANIFEST_SQL, class_folders, image_manifest, labelled_images
+from pixelfold.operators.duplicates import duplicate_report
+from pixelfold.plans.common import MANIFEST_SQL, class_folders, current_image_files, image_manifest, labelled_images
 from pixelfold.session import fresh_dir
 from pixelfold.sources.images import load_images, probe_images
 
@@ -246,3 +247,22 @@ def approx_unique_sizes_query(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct sizes and distinct byte contents of the readable manifest images."""
     m = image_manifest(spark, folder, with_header=True, with_digest=True)
     return P.approx_unique_sizes(probe_images(m, "header"), rsd=APPROX_RSD)
+
+
+# DuckDB: copies by their bytes.
+DUPLICATE_CONTENT_REPORT_SQL = f"""
+WITH md AS (SELECT filepath, label FROM ({METADATA_SQL}) WHERE readable),
+c AS (SELECT path AS filepath, arg_max(content, modification_time) AS content FROM image_files GROUP BY path),
+m AS (SELECT filepath, label, content FROM md JOIN c USING (filepath)),
+g AS (SELECT content, min(filepath) AS first_filepath, count(*)::BIGINT AS n_paths, count(DISTINCT label)::BIGINT AS n_labels FROM m GROUP BY content HAVING count(*) > 1)
+SELECT filepath, label, first_filepath, n_paths, n_labels, n_labels > 1 AS in_other_class FROM m JOIN g USING (content)
+"""
+
+
+def duplicate_content_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-identical pictures under several paths, and whether their copies lie in different class folders."""
+    digest = F.sha2("content", 256).alias("digest")
+    files = probe_images(current_image_files(spark, folder).select("filepath", "label", "content"), "content")
+    target = fresh_dir(spark, "picture_digests")
+    files.filter("readable").select("filepath", "label", digest).write.parquet(target)
+    return duplicate_report(spark.read.parquet(target))

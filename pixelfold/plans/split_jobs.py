@@ -171,3 +171,17 @@ def split_and_audit(spark: SparkSession, folder: str, output: str | None = None)
         log.warning("class %r has only %d rows in %s", row["label"], row["n"], row["split"])
     return saved
 
+
+
+# DuckDB: what the audit finds for an exact split.
+SPLIT_MEMBERSHIP_AUDIT_SQL = f"""
+WITH q AS ({QUOTAS_SQL}),
+t AS (SELECT *, original - train AS rest, sum(original) OVER () AS nn, sum(original - train) OVER () AS mm FROM q),
+g AS (SELECT label, original AS n, abs(train - original * ((nn * 7) // 10) / nn) AS a, abs(val - rest * (mm // 2) / mm) AS b FROM t)
+SELECT label, n, 0::BIGINT AS n_missing, 0::BIGINT AS n_repeated, 0::BIGINT AS n_foreign, greatest(a, b)::DOUBLE AS max_gap, greatest(a, b) <= 1 AS passed FROM g
+"""
+
+
+def split_membership_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks the saved split against the manifest, class by class."""
+    return S.membership_audit(image_manifest(spark, folder), split_and_audit(spark, folder))
