@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -57,6 +59,11 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/pixelfold/{job}/{uuid.uuid4().hex}"
 
 
+def opened(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``uri``, and its path there: local and mounted folders and the usual object stores."""
+    return fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", uri))
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of one Parquet table in a folder of tables."""
     return f"{folder.rstrip('/')}/{name}.parquet"

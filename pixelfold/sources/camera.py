@@ -10,17 +10,15 @@ comparing names with what was decoded.
 from __future__ import annotations
 
 import base64
-import re
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelfold.session import arrow_map
+from pixelfold.session import arrow_map, opened
 
 SIGNATURES = {b"\xff\xd8": "JPEG", b"GIF8": "GIF", b"\x89PNG\r\n\x1a\n": "PNG", b"BM": "BMP"}
 #: Longest file name that is written; longer paths continue in folders.
@@ -47,10 +45,6 @@ def is_whole(content: bytes, kind: str) -> bool:
     return len(content) >= start + (width * bits + 31) // 32 * 4 * abs(height)
 
 
-def opened(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", uri))
-
-
 def file_lander(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, top = opened(folder)
