@@ -130,9 +130,12 @@ def split_files(spark: SparkSession, folder: str) -> DataFrame:
     return S.with_split(current_image_files(spark, folder), spark.read.schema(bounds.schema).parquet(target), seed=SEED)
 
 
-def training_channel_stats(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
-    """Statistics of the training split after a 256 x 256 resize, cached by the train set's fingerprint."""
-    train = split_files(spark, folder).filter(F.col("split") == "train")
+def training_channel_stats(spark: SparkSession, folder: str, cache: str | None = None, files: DataFrame | None = None) -> DataFrame:
+    """Statistics of the training split after a 256 x 256 resize, cached by the train set's fingerprint.
+
+    ``files`` may give the result of :func:`split_files` where a job needs it anyway.
+    """
+    train = (split_files(spark, folder) if files is None else files).filter(F.col("split") == "train")
     files = train.select("filepath", "modification_time", "content")
     listed = train.select("filepath", "modification_time")
     stats = ST.cached_channel_stats(files, cache or stats_cache_dir(spark), STATS_SIZE, PLACEHOLDER, listed)
@@ -157,22 +160,20 @@ def preprocessing_preview_query(spark: SparkSession, folder: str) -> DataFrame:
     return TR.preprocessing_preview(load_images(files, placeholder=PLACEHOLDER), TR.DEFAULT_MEAN, TR.DEFAULT_STD, RESIZE, CROP)
 
 
-def _train_stats(spark: SparkSession, folder: str) -> tuple[list[float], list[float]]:
-    return ST.stats_lists(training_channel_stats(spark, folder))
-
-
 def preprocess_eval_query(spark: SparkSession, folder: str) -> DataFrame:
     """Validation and test rows, resized, centre-cropped and normalized by training statistics."""
-    mean, std = _train_stats(spark, folder)
-    rows = split_files(spark, folder).filter(F.col("split") != "train")
+    files = split_files(spark, folder)
+    mean, std = ST.stats_lists(training_channel_stats(spark, folder, files=files))
+    rows = files.filter(F.col("split") != "train")
     images = load_images(rows, placeholder=PLACEHOLDER, keep=["filepath", "label", "split"])
     return TR.preprocess_eval(images, mean, std, RESIZE, CROP)
 
 
 def preprocess_train_query(spark: SparkSession, folder: str, epoch: int = 1) -> DataFrame:
     """Training rows with a fresh seeded crop and flip for ``epoch``, normalized."""
-    mean, std = _train_stats(spark, folder)
-    rows = split_files(spark, folder).filter(F.col("split") == "train")
+    files = split_files(spark, folder)
+    mean, std = ST.stats_lists(training_channel_stats(spark, folder, files=files))
+    rows = files.filter(F.col("split") == "train")
     images = load_images(rows, placeholder=PLACEHOLDER, keep=["filepath", "label"])
     return TR.preprocess_train(images, mean, std, CROP, seed=SEED, epoch=epoch)
 
