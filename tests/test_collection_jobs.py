@@ -10,7 +10,7 @@ from pixelfold.functions.codecs import decode, to_rgb
 from pixelfold.operators.duplicates import duplicate_report
 from pixelfold.operators.publishing import best_model
 from pixelfold.operators.splits import membership_audit, train_val_test_split
-from pixelfold.plans import camera_jobs, profile_jobs, publish_jobs, split_jobs
+from pixelfold.plans import camera_jobs, profile_jobs, publish_jobs, split_jobs, throughput_jobs
 from pixelfold.sources.camera import decode_photos
 from pixelfold.sources.versions import next_version_dir
 
@@ -113,3 +113,10 @@ def test_copies_within_and_across_classes(spark):
     rows = [("b", "x", "1"), ("a", "x", "1"), ("c", "x", "2"), ("d", "y", "2"), ("e", "y", "3")]
     got = {tuple(r) for r in duplicate_report(spark.createDataFrame(rows, "filepath string, label string, digest string")).collect()}
     assert got == {("a", "x", "a", 2, 1, False), ("b", "x", "a", 2, 1, False), ("c", "x", "c", 2, 2, True), ("d", "y", "c", 2, 2, True)}
+
+
+def test_every_stage_handles_every_readable_image(spark, folder):
+    rows = throughput_jobs.decode_throughput(spark, folder).collect()
+    assert [r.stage for r in rows] == ["decode", "statistics", "preprocess", "score"]
+    assert {r.n_images for r in rows} == {profile_jobs.image_metadata(spark, folder).filter("readable").count()}
+    assert all(r.seconds > 0 and r.images_per_second == pytest.approx(r.n_images / r.seconds) for r in rows)
