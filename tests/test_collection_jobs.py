@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from conftest import compare_with_sql
+from conftest import compare_with_sql, data_dir
+from pyspark.sql import functions as F
 
 from pixelfold.functions.codecs import decode, to_rgb
 from pixelfold.operators.duplicates import duplicate_report
 from pixelfold.operators.publishing import best_model
 from pixelfold.operators.splits import membership_audit, train_val_test_split
-from pixelfold.plans import camera_jobs, profile_jobs, publish_jobs, split_jobs, throughput_jobs
+from pixelfold.plans import camera_jobs, model_jobs, profile_jobs, publish_jobs, split_jobs, throughput_jobs
 from pixelfold.sources.camera import decode_photos
-from pixelfold.sources.versions import next_version_dir
+from pixelfold.sources.versions import current_version, next_version_dir
 
 
 def encoded(spark, kind: str, color: int, width: int = 40, height: int = 24) -> bytes:
@@ -120,3 +121,12 @@ def test_every_stage_handles_every_readable_image(spark, folder):
     assert [r.stage for r in rows] == ["decode", "statistics", "preprocess", "score"]
     assert {r.n_images for r in rows} == {profile_jobs.image_metadata(spark, folder).filter("readable").count()}
     assert all(r.seconds > 0 and r.images_per_second == pytest.approx(r.n_images / r.seconds) for r in rows)
+
+
+def test_a_stopped_training_job_goes_on(spark, tmp_path):
+    out, run = str(tmp_path / "training"), model_jobs.SWEEP[:1]
+    first = model_jobs.train_and_compare(spark, data_dir("sf0.001"), run, output=out, epochs=2, stop_after=1).collect()
+    both = model_jobs.train_and_compare(spark, data_dir("sf0.001"), run, output=out, epochs=2).orderBy("epoch").collect()
+    assert [r.epoch for r in first] == [1] and [r.epoch for r in both] == [1, 2] and both[0] == first[0]
+    weights = spark.read.parquet(current_version(spark, f"{out}/weights"))
+    assert {r.epoch: r.n for r in weights.groupBy("epoch").agg(F.count("*").alias("n")).collect()} == {1: 10, 2: 10}
