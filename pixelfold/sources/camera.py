@@ -107,7 +107,7 @@ def decode_photos(files: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     off or can't be decoded) and the failures: ``filepath, bytes, format, problem``. Gray is replicated, palettes are
     looked up, alpha is dropped, and of an animation the first frame counts. Paths must be distinct.
     """
-    spark, landing = files.sparkSession, f"{output}/files"
+    spark, landing = files.sparkSession, f"{output}/files-{uuid.uuid4().hex}"
     store, top = opened(landing)
     store.create_dir(top, recursive=True)
     arrow_map(files.select("path", "content"), file_lander(landing), REPORT).write.parquet(f"{output}/listed")
