@@ -100,3 +100,32 @@ def class_confusion(logged: DataFrame, run_classes: DataFrame, root: str) -> Dat
     )
     counts = rows.groupBy("run", "label", "pred_label").agg(F.count("*").alias("n"))
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("run", "label")))
+
+
+def compare_runs(logged: DataFrame, run_classes: DataFrame, root: str, critical: float = 3.841) -> DataFrame:
+    """``run_a, run_b, n, only_a, only_b, acc_diff, chi2, differs`` for every two runs that scored a common picture.
+
+    This is McNemar's test on paired predictions: ``only_a`` and ``only_b`` count the pictures that one run alone names
+    rightly, and ``critical`` is the value of chi-square beyond which the difference isn't chance (5% by default). A run that
+    scored a picture several times must be right every time. Rows without usable scores, runs without class names and
+    pictures in no class folder are left out.
+
+    Pictures with the same outcome in the same runs are counted together first, so pairs of runs are formed once for each
+    pattern of outcomes instead of once for each picture.
+    """
+    usable = F.size("logits") > 0
+    rows = logged.filter(usable & ~F.exists("logits", lambda x: x.isNull() | F.isnan(x))).withColumn("label", label_from_path("path", root))
+    names = run_classes.filter("classes is not null").distinct()
+    right = F.coalesce(F.get("classes", argmax("logits")) == F.col("label"), F.lit(False))
+    outcomes = rows.filter("label is not null").join(names, "run").groupBy("path", "run").agg(F.min(right).alias("right"))
+    patterns = outcomes.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("run", "right"))).alias("runs"))
+    patterns = patterns.groupBy("runs").agg(F.count("*").alias("n"))
+    first = patterns.select("runs", "n", F.posexplode("runs").alias("place", "a"))
+    pairs = first.select("n", "a", F.explode(F.slice("runs", F.col("place") + 2, F.size("runs"))).alias("b"))
+    only = lambda one, other: F.sum(F.when(F.col(f"{one}.right") & ~F.col(f"{other}.right"), F.col("n")).otherwise(0))
+    counts = pairs.groupBy(F.col("a.run").alias("run_a"), F.col("b.run").alias("run_b")).agg(
+        F.sum("n").alias("n"), only("a", "b").alias("only_a"), only("b", "a").alias("only_b")
+    )
+    gap, either = F.col("only_a") - F.col("only_b"), F.col("only_a") + F.col("only_b")
+    chi2 = F.when(either > 0, gap * gap / either).otherwise(0.0)
+    return counts.withColumn("acc_diff", gap / F.col("n")).withColumn("chi2", chi2).withColumn("differs", F.col("chi2") > critical)

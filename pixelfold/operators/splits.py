@@ -140,6 +140,15 @@ def train_val_test_split(
     return joined.withColumn("split", split).drop("_pos", "train_n", "val_n")
 
 
+def extended_split(saved: DataFrame, files: DataFrame, label: str = "label", key: str = "filepath", seed: int = 42) -> DataFrame:
+    """``key, label, split`` of the ``files`` that ``saved`` doesn't hold, divided among themselves by :func:`train_val_test_split`.
+
+    Saved rows keep their part, whatever a delivery adds to their class. A file that is listed repeatedly counts once.
+    """
+    new = files.select(key, label).dropDuplicates([key]).join(saved.select(key), key, "left_anti")
+    return train_val_test_split(new, label, key, seed=seed).select(key, label, "split")
+
+
 def split_bounds(splits: DataFrame, label: str = "label", key: str = "filepath", seed: int = 42) -> DataFrame:
     """``label, last_train, last_val``: where the parts of :func:`train_val_test_split` end in each class's seeded order.
 

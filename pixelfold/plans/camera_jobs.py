@@ -9,12 +9,15 @@ from pixelfold.functions.paths import label_from_path
 from pixelfold.operators import model as M
 from pixelfold.operators import transforms as TR
 from pixelfold.operators.checkpoints import load_weights
-from pixelfold.plans.common import table
+from pixelfold.operators.splits import extended_split
+from pixelfold.plans.common import SEED, table
 from pixelfold.plans.image_jobs import CROP, RESIZE
 from pixelfold.plans.model_jobs import SCORING_RUN, final_epoch
+from pixelfold.plans.split_jobs import split_and_audit
 from pixelfold.session import fresh_dir
 from pixelfold.sources.camera import decode_photos
-from pixelfold.sources.listing import filter_extensions
+from pixelfold.sources.listing import filter_extensions, with_labels
+from pixelfold.sources.versions import current_version, next_version_dir
 
 # Folder of the delivered photos, as it appears in the listing's paths.
 CAMERA_ROOT = "file:/mnt/datasets/pest_photos/cameras/"
@@ -39,6 +42,26 @@ def load_camera_photos(spark: SparkSession, folder: str, output: str | None = No
     return spark.read.parquet(f"{out}/images")
 
 
+def extend_split(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Adds the delivery's sorted photos to the saved 70/15/15 split; no picture changes its part.
+
+    ``output`` is a table of versions. It starts with the split of the collection, and each delivery makes a new version with
+    its photos divided among themselves. A delivery that is already in the table changes nothing.
+    """
+    target = output or fresh_dir(spark, "extended_split")
+    version = current_version(spark, target)
+    saved = spark.read.parquet(version) if version else split_and_audit(spark, folder).withColumn("is_new", F.lit(False))
+    photos = with_labels(camera_files(spark, folder), CAMERA_ROOT).withColumnRenamed("path", "filepath")
+    added = extended_split(saved, photos, seed=SEED).withColumn("is_new", F.lit(True)).persist()
+    try:
+        if version is None or not added.isEmpty():
+            version = next_version_dir(spark, target)
+            saved.unionByName(added).write.mode("errorifexists").parquet(version)
+    finally:
+        added.unpersist()
+    return spark.read.parquet(version)
+
+
 def run_vocabulary(spark: SparkSession, folder: str, run: str) -> list[str]:
     """The class names of one run's outputs, in order."""
     found = table(spark, folder, "run_classes").filter((F.col("run") == run) & F.col("classes").isNotNull()).select("classes").first()

@@ -86,6 +86,25 @@ FROM (
 )
 """
 
+# DuckDB: every two runs over the pictures that both scored.
+PAIRED_RUN_COMPARISON_SQL = f"""
+WITH names AS (SELECT DISTINCT * FROM run_classes WHERE classes IS NOT NULL),
+usable AS (
+  SELECT e.run, path, split_part(substr(path, {len(DATASET_ROOT) + 1}), '/', 1) AS label, classes[list_position(logits, list_max(logits))] AS named
+  FROM eval_logits e JOIN names USING (run)
+  WHERE len(logits) > 0 AND len(list_filter(logits, lambda x: x IS NULL OR isnan(x))) = 0
+    AND starts_with(path, '{DATASET_ROOT}') AND instr(substr(path, {len(DATASET_ROOT) + 1}), '/') > 1
+),
+outcomes AS (SELECT run, path, bool_and(coalesce(named = label, false)) AS hit FROM usable GROUP BY run, path),
+pairs AS (
+  SELECT a.run AS run_a, b.run AS run_b, count(*)::BIGINT AS n,
+         count(*) FILTER (WHERE a.hit AND NOT b.hit)::BIGINT AS only_a, count(*) FILTER (WHERE b.hit AND NOT a.hit)::BIGINT AS only_b
+  FROM outcomes a JOIN outcomes b ON a.path = b.path AND a.run < b.run GROUP BY 1, 2
+),
+tested AS (SELECT *, (only_a - only_b) / n AS acc_diff, CASE WHEN only_a + only_b > 0 THEN (only_a - only_b) ** 2 / (only_a + only_b) ELSE 0 END AS chi2 FROM pairs)
+SELECT *, chi2 > 3.841 AS differs FROM tested
+"""
+
 CHECKPOINT_PARAMETER_COUNTS_SQL = """
 WITH t AS (
   SELECT * FROM checkpoints QUALIFY row_number() OVER (PARTITION BY run, epoch, tensor) = 1
@@ -132,6 +151,11 @@ def class_confusion_query(spark: SparkSession, folder: str) -> DataFrame:
     return E.class_confusion(table(spark, folder, "eval_logits"), table(spark, folder, "run_classes"), DATASET_ROOT)
 
 
+def paired_run_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Which runs really differ: every two of them over the pictures that both have scored."""
+    return E.compare_runs(table(spark, folder, "eval_logits"), table(spark, folder, "run_classes"), DATASET_ROOT)
+
+
 def checkpoint_parameter_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tensor and parameter counts, shape checks and NaN flags per saved checkpoint."""
     return parameter_counts(table(spark, folder, "checkpoints"))

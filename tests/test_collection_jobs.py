@@ -74,6 +74,24 @@ def test_every_camera_photo_gets_a_row(spark, folder):
     assert broken == blank and 0 < len(broken) < loaded.count()
 
 
+def test_deliveries_join_the_split_and_move_nothing(spark, folder, tmp_path, monkeypatch):
+    table, every = str(tmp_path / "split"), camera_jobs.camera_files(spark, folder)
+    half = every.filter(F.crc32("path") % 2 == 0)
+    versions = []
+    for delivery in (half, every, every):
+        monkeypatch.setattr(camera_jobs, "camera_files", lambda *_, d=delivery: d)
+        versions.append({r.filepath: (r.label, r.split, r.is_new) for r in camera_jobs.extend_split(spark, folder, table).collect()})
+    first, second, third = versions
+    old = {r.filepath: (r.label, r.split, False) for r in split_jobs.train_val_test_split_query(spark, folder).collect()}
+    assert old.items() <= first.items() < second.items() and second == third
+    sorted_paths = {r.path for r in every.collect() if r.path.removeprefix(camera_jobs.CAMERA_ROOT).count("/")}
+    assert second.keys() - old.keys() == sorted_paths
+    for added in (first.keys() - old.keys(), second.keys() - first.keys()):
+        n, parts = len(added), [second[path][1] for path in added]
+        left = n - 7 * n // 10
+        assert [parts.count(s) for s in ("train", "val", "test")] == [7 * n // 10, left // 2, left - left // 2]
+
+
 def test_best_model_needs_sound_weights_and_names(spark):
     history = spark.createDataFrame([("a", 1, 0.9), ("b", 1, 0.8), ("b", 2, 0.1), ("c", 1, 0.8), ("d", 1, None), ("e", 1, 1.0), ("f", 1, 0.95)], "run string, epoch int, val_acc double")
     history = history.selectExpr("*", "0D AS train_loss", "0D AS val_loss")

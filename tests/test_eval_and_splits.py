@@ -9,6 +9,7 @@ import pytest
 from conftest import compare_with_sql, data_dir
 from pixelfold.functions.logits import argmax, cross_entropy
 from pixelfold.operators import splits as S
+from pixelfold.operators.evaluation import compare_runs
 from pixelfold.plans import eval_jobs as E
 from pixelfold.plans import image_jobs as I
 from pixelfold.plans import split_jobs as J
@@ -31,6 +32,7 @@ CASES = [
     ("evaluate_final_checkpoints", E.evaluate_final_checkpoints, E.EVALUATE_FINAL_CHECKPOINTS_SQL, ["run"]),
     ("decode_labels", E.decode_labels_query, E.DECODE_LABELS_SQL, ["run", "path"]),
     ("class_confusion", E.class_confusion_query, E.CLASS_CONFUSION_SQL, ["run", "label", "pred_label"]),
+    ("paired_run_comparison", E.paired_run_comparison, E.PAIRED_RUN_COMPARISON_SQL, ["run_a", "run_b"]),
     ("channel_stats_or_default", I.channel_stats_or_default_query, I.CHANNEL_STATS_OR_DEFAULT_SQL, ["run", "channel"]),
     ("checkpoint_parameter_counts", E.checkpoint_parameter_counts, E.CHECKPOINT_PARAMETER_COUNTS_SQL, ["run", "epoch"]),
 ]
@@ -140,3 +142,15 @@ def test_scores_must_match_the_vocabulary(spark):
         EV.scored_rows(logged, "file:/x/", ["A", "B"]).collect()
     ok = EV.scored_rows(logged, "file:/x/", ["A", "B", "C"]).first()
     assert ok["label_idx"] == 0
+
+
+def test_runs_are_compared_on_common_pictures(spark):
+    nan, root = float("nan"), "file:/r/"
+    right, wrong = [1.0, 0.0], [0.0, 1.0]
+    rows = [(run, f"{root}x/{i}", right if i < good else wrong) for run, good in (("a", 20), ("b", 12), ("c", 20)) for i in range(20)]
+    rows += [("b", f"{root}x/0", wrong), ("a", f"{root}x/99", right), ("a", f"{root}top", right), ("unnamed", f"{root}x/1", right), ("a", f"{root}x/1", [nan, 1.0]), ("a", f"{root}x/1", None), ("a", f"{root}x/1", [])]
+    logged = spark.createDataFrame(rows, "run string, path string, logits array<float>")
+    names = spark.createDataFrame([(r, ["x", "y"]) for r in "abc"] + [("a", ["x", "y"])], "run string, classes array<string>")
+    got = {tuple(r) for r in compare_runs(logged, names, root).collect()}
+    assert got == {("a", "b", 20, 9, 0, 0.45, 9.0, True), ("a", "c", 20, 0, 0, 0.0, 0.0, False), ("b", "c", 20, 0, 9, -0.45, 9.0, True)}
+    assert compare_runs(logged.limit(0), names, root).isEmpty()
