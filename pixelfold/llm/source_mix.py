@@ -3,12 +3,13 @@
 Every source has a rate: how often its words should appear in the mix. The whole part of the rate
 goes to every document; the fraction is settled document by document. Two documents with open
 fractions meet, and words move at random from one to the other until one of them is taken in full
-or not at all. The sum of words never changes, so a source ends within one document of its target
-however uneven its documents are, and each document keeps its rate as its expected number of
-copies.
+or not at all. The sum of words never changes, and each document keeps its rate as its expected number of copies.
 
 Documents meet inside small groups chosen by a hash of the row. Each group leaves one open document
-per source at most; those meet in the next level of a tree until one is left, which is rounded.
+per source at most, and those meet in the next levels of a tree. A few hundred documents of every
+source wait for the root. There the largest open document meets all smaller ones together, which
+share the words that it gives or takes, then the next largest, and so on. The last one is rounded, and a few
+others make up for that, so a source ends near its target however uneven its documents are.
 Hashes alone decide who meets whom, so a rerun, a retry or another cluster gives the same mix.
 """
 
@@ -30,6 +31,10 @@ MAX_RATE = 3
 ROWS_PER_GROUP = 1024
 #: Groups whose open documents meet in one group of the next level.
 FAN_IN = 16
+#: Documents of a source, on average, that wait for the root of the tree.
+WAITING = 512
+#: Share of the open words by which a source may miss its target before more documents are exchanged.
+NEAR = 0.001
 
 
 def target_sizes(sources: DataFrame, max_rate: float = MAX_RATE) -> DataFrame:
@@ -52,11 +57,10 @@ def target_sizes(sources: DataFrame, max_rate: float = MAX_RATE) -> DataFrame:
     )
 
 
-def settle(sizes: list[int], words: list[float], draw, last: bool) -> list[float]:
+def settle(sizes: list[int], words: list[float], draw) -> list[float]:
     """Moves words between neighbours until at most one document is neither empty nor full.
 
-    ``words`` are the open words of each document, between 0 and its size. With ``last`` the one
-    that stays open is rounded with its fraction as the chance.
+    ``words`` are the open words of each document, between 0 and its size.
     """
     words, open_at = list(words), -1
     for i, size in enumerate(sizes):
@@ -75,16 +79,69 @@ def settle(sizes: list[int], words: list[float], draw, last: bool) -> list[float
         words[giver] = 0.0 if words[giver] <= moved else words[giver] - moved
         words[taker] = float(sizes[taker]) if fills else words[taker] + moved
         open_at = next((k for k in (i, j) if 0 < words[k] < sizes[k]), -1)
-    if last and open_at >= 0:
-        words[open_at] = float(sizes[open_at]) if draw() * sizes[open_at] < words[open_at] else 0.0
     return words
 
 
+def settle_all(sizes: list[int], words: list[float], draw) -> list[float]:
+    """Settles every document, the largest first, against all smaller ones together.
+
+    What is left open when the smaller ones have no words or no room left is rounded with its fraction as the chance.
+    """
+    order = np.argsort(-np.array(sizes, np.int64), kind="stable")
+    size, words = np.array(sizes, float)[order], np.array(words, float)[order]
+    for i in range(len(size)):
+        if not 0 < words[i] < size[i]:
+            continue
+        rest = words[i + 1 :]
+        is_open = (rest > 0) & (rest < size[i + 1 :])
+        room = np.where(is_open, size[i + 1 :] - rest, 0.0)
+        held = np.where(is_open, rest, 0.0)
+        gain, loss = min(size[i] - words[i], held.sum()), min(words[i], room.sum())
+        if gain + loss > 0 and draw() * (gain + loss) < loss:
+            rest -= held * (gain / held.sum()) if gain < held.sum() else held
+            words[i] = size[i] if size[i] - words[i] <= gain else words[i] + gain
+        elif gain + loss > 0:
+            rest += room * (loss / room.sum()) if loss < room.sum() else room
+            words[i] = 0.0 if words[i] <= loss else words[i] - loss
+        if 0 < words[i] < size[i]:
+            words[i] = size[i] if draw() * size[i] < words[i] else 0.0
+    settled = np.empty_like(words)
+    settled[order] = words
+    return settled.tolist()
+
+
+def balanced(sizes: list[int], words: list[float], total: float) -> list[float]:
+    """Brings settled documents back to ``total`` words after the last one was rounded.
+
+    From the largest document on, one is taken or left out instead wherever that comes nearer to the total. Where this
+    doesn't come near, as one large document stands in the way, that one is exchanged first. These few documents make up
+    for the rounding of one, which otherwise shows in sources with few or very uneven documents.
+    """
+    order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
+    change = [-size if w > 0 else size for size, w in zip(sizes, words)]
+    over = sum(words) - total
+    best, best_changed = abs(over), []
+    for first in [None, *order]:
+        if best <= NEAR * total:
+            break
+        left, changed = (over, []) if first is None else (over + change[first], [first])
+        for i in order:
+            if i != first and abs(left + change[i]) < abs(left):
+                left += change[i]
+                changed.append(i)
+        if abs(left) < best:
+            best, best_changed = abs(left), changed
+    return [w + change[i] if i in best_changed else w for i, w in enumerate(words)]
+
+
 def settle_group(seed: int, level: int, last: bool):
     def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("meets", "ascending"), ("size", "ascending")])
         draw = np.random.default_rng([seed, level, key[0].as_py(), zlib.crc32((key[1].as_py() or "").encode())]).random
-        open_words = settle(rows["size"].to_pylist(), rows["open"].to_pylist(), draw, last)
+        sizes, open_words = rows["size"].to_pylist(), rows["open"].to_pylist()
+        # Documents of a source without a fraction, or at its limit, are open for no word and stay so.
+        if sum(open_words) > 0:
+            open_words = balanced(sizes, settle_all(sizes, open_words, draw), sum(open_words)) if last else settle(sizes, open_words, draw)
         return rows.set_column(rows.schema.get_field_index("open"), "open", pa.array(open_words, pa.float64()))
 
     return run
@@ -101,7 +158,7 @@ def assign_copies(docs: DataFrame, weights: DataFrame | None = None, max_rate: f
     spark = docs.sparkSession
     ship_package(spark)
     docs = saved(docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size")), "source-mix")
-    sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     if weights is None:
         place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
         sources = sources.withColumn("weight", (place - 1) % 3 + 1)
@@ -118,12 +175,16 @@ def assign_copies(docs: DataFrame, weights: DataFrame | None = None, max_rate: f
         .withColumn("open", F.greatest(rate - F.col("whole"), F.lit(0.0)) * F.col("size"))
         .withColumn("meets", F.xxhash64("doc_id", "size", F.lit(seed)))
         .withColumn("node", F.pmod("meets", F.lit(groups)))
-        .select("doc_id", "source", "size", "source_size", "target", "whole", "open", "meets", "node")
+        .withColumn("waits", F.lit(groups == 1) | (F.pmod(F.xxhash64("meets"), "rows") < WAITING))
+        .select("doc_id", "source", "size", "source_size", "target", "whole", "open", "meets", "node", "waits")
     )
+    rows, waiting = rows.filter(~F.col("waits")), rows.filter("waits").withColumn("node", F.lit(0).cast("long"))
     settled, level = [], 0
     is_open = (F.col("open") > 0) & (F.col("open") < F.col("size"))
     while True:
         last = groups == 1
+        if last:
+            rows = rows.unionByName(waiting)
         done = rows.groupBy("node", "source").applyInArrow(settle_group(seed, level, last), rows.schema)
         done = saved(done, "source-mix")
         settled.append(done.filter(~is_open))

@@ -88,6 +88,36 @@ def test_mix_reaches_targets(spark):
     assert got["copies"].max() <= 3
 
 
+@pytest.mark.parametrize("waiting", [512, 100])
+def test_uneven_sources_come_near_their_targets(spark, monkeypatch, waiting):
+    monkeypatch.setattr(source_mix, "WAITING", waiting)
+    monkeypatch.setattr(source_mix, "ROWS_PER_GROUP", 64)
+    rng = random.Random(8)
+    rows = [(i, s, int(10 * rng.paretovariate(1.1))) for i, s in enumerate(["a", "b", "b", "c", None] * 200)] + [(5000, "c", 4000), (5001, None, 0)]
+    got = source_mix.assign_copies(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect()
+    sizes = {s: sum(r[2] for r in rows if r[1] == s) for s in ("a", "b", "c", None)}
+    weights, stopped = dict(zip(sizes, (1, 2, 3, 1))), set()
+    while True:
+        left = sum(sizes.values()) - 3 * sum(sizes[s] for s in stopped)
+        shares = {s: left * w / sum(w for t, w in weights.items() if t not in stopped) for s, w in weights.items() if s not in stopped}
+        above = {s for s, share in shares.items() if share > 3 * sizes[s]}
+        if not above:
+            break
+        stopped |= above
+    for source, size in sizes.items():
+        target = shares.get(source, 3 * size)
+        mine = [r for r in got if r.source == source]
+        assert {r.source_size for r in mine} == {size} and mine[0].target == pytest.approx(target)
+        assert sum(r.copies * r.size for r in mine) == pytest.approx(target, rel=0.02)
+    assert len(got) == len(rows) and max(r.copies for r in got) <= 3
+
+
+def test_rounding_keeps_the_expected_number_of_copies():
+    draw, sizes = np.random.default_rng(4).random, [50, 7, 7, 3, 400, 1, 20]
+    taken = np.mean([source_mix.settle_all(sizes, [0.3 * s for s in sizes], draw) for _ in range(20000)], axis=0)
+    assert np.allclose(taken / sizes, 0.3, atol=0.02)
+
+
 def test_mix_keeps_columns(docs):
     assert source_mix.mix(docs).columns == docs.columns
     assert source_mix.mix(docs.limit(0)).count() == 0
@@ -153,6 +183,12 @@ def test_templates_with_names_and_passages_inside_lines_are_dropped(spark):
     assert all(got[i].kept_text == " ".join(own[i]) and got[i].dropped == [1, 2] and got[i].n_lines == 3 for i in range(4))
 
 
+def test_exact_copies_keep_their_lines(spark):
+    rows = [(i, "\n".join(" ".join(prose(70 + j, 9)) for j in range(3))) for i in range(6)]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.kept_text for r in got] == [text for _, text in rows]
+
+
 def test_page_text_leaves_out_the_template(spark):
     page = "<html><body><nav><a>Home</a></nav><div class='cookie-notice'>We use it</div><div class=x><h1>T &amp; {0}</h1><p>Long  text of page {0} that<br>goes on<p>More</div><footer>End</footer><script>'</p>'</script></body></html>"
     rows = [(i, f"http://h/{i}", page.replace("{0}", str(i))) for i in range(3)] + [(7, None, None), (8, "http://h/8", "plain")]
