@@ -7,6 +7,9 @@ So a few sampled steps of the walk serve as a hash for the Hamming distance. Wal
 of an item and at every second word of the documents; several walks with different random bits and
 samples reach the target recall. Each hit is then verified by its exact edit distance.
 
+The allowed edits always leave some words of an item side by side. Walks start only where a document has
+such words of any item near by, which loses nothing and spares most of the text.
+
 Documents are read once for each block of items and never shuffled. A task holds one block of items
 and one stretch of a document at a time.
 """
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +39,8 @@ STRIDE = 2
 MIN_ITEM_WORDS = 5
 ITEMS_PER_BLOCK = 5000
 STRETCH = 1 << 18
+#: Entries of the table of word sequences. Those that collide only cause needless walks.
+SEQUENCES = 1 << 22
 WORD = re.compile(r"\w+")
 
 HITS = "doc_id long, item_id long, distance int, start_word long, end_word long"
@@ -61,12 +67,38 @@ class Items:
         line = np.concatenate([np.append(w, np.zeros(room, np.int64)) for w in self.words] or [np.zeros(room, np.int64)])
         begins = np.cumsum([0] + [len(w) + room for w in self.words[:-1]]) if self.words else np.empty(0, int)
         starts = begins[item] + offset if len(item) else np.empty(0, int)
+        most = [int((1 - SIMILARITY) * len(w) + 1e-9) for w in self.words]
+        #: Words in a row that the allowed edits leave of every item, and how far an item extends to either side of them.
+        self.side_by_side = min((-(-(len(w) - k) // (k + 1)) for w, k in zip(self.words, most)), default=1)
+        self.reach = max((len(w) + k for w, k in zip(self.words, most)), default=0)
+        self.known = np.zeros(SEQUENCES, bool)
+        self.known[self.sequences(line)[0]] = True
         self.tables = []
         for walk in range(WALKS):
             codes, whole = self.walk(line, starts, walk)
             order = np.argsort(codes[whole], kind="stable")
             self.tables.append((codes[whole][order], item[whole][order], offset[whole][order]))
 
+    def sequences(self, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in the table of all sequences of vocabulary words, and where they begin."""
+        n = max(0, len(line) - self.side_by_side + 1)
+        code, whole = np.zeros(n, np.int64), np.ones(n, bool)
+        for i in range(self.side_by_side):
+            word = line[i : i + n]
+            code = (code ^ word) * 0x5851F42D4C957F2D
+            code ^= code >> 31
+            whole &= word > 0
+        at = np.flatnonzero(whole)
+        return code[at] & (SEQUENCES - 1), at
+
+    def starts(self, line: np.ndarray) -> np.ndarray:
+        """Every second word that the vocabulary has and that stands near a sequence of an item."""
+        code, at = self.sequences(line)
+        at = at[self.known[code]]
+        starts = np.flatnonzero(line[::STRIDE]) * STRIDE
+        following = np.append(at, len(line) + 2 * self.reach + 1)[np.searchsorted(at, starts - self.reach)]
+        return starts[following <= starts + self.reach]
+
     def walk(self, line: np.ndarray, starts: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray]:
         """The sampled words of the walks from ``starts`` as one number each, and which walks sampled
         only words of the vocabulary."""
@@ -84,7 +116,7 @@ class Items:
     def candidates(self, line: np.ndarray) -> np.ndarray:
         """Distinct rows of item, the place of a shared walk, and the place where the item would begin
         to within four words. ``line`` ends with zeros enough for the longest walk."""
-        starts, found = np.flatnonzero(line[::STRIDE]) * STRIDE, [np.empty((0, 3), np.int64)]
+        starts, found = self.starts(line), [np.empty((0, 3), np.int64)]
         for walk, (codes, item, offset) in enumerate(self.tables):
             if not len(codes):
                 continue
@@ -149,7 +181,7 @@ def search(block: list[tuple[int, str]]):
                     words = WORD.findall((text.as_py() or "").lower())
                     for start in range(0, len(words), STRETCH):
                         part = words[start : start + STRETCH + overlap]
-                        yield row, doc_id.as_py(), start, np.fromiter((known(w, 0) for w in part), np.int64, len(part))
+                        yield row, doc_id.as_py(), start, np.fromiter(map(known, part, repeat(0)), np.int64, len(part))
                     row += 1
 
         def hits(held: list[tuple[int, int, int, np.ndarray]]) -> Iterator[tuple]:
@@ -215,7 +247,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with their columns unchanged. Rows that share a
-    ``doc_id`` go together; rows without one go if any of them holds an item."""
-    leaks = contaminated(docs, benchmark).select(F.col("doc_id").alias("leaked")).distinct()
+    ``doc_id`` go together; a row without one goes only if its own text holds an item."""
+    key = lambda doc_id, text: F.coalesce(F.col(doc_id).cast("long"), F.xxhash64(text))
+    leaks = contaminated(docs.select(key("doc_id", "text").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leaked")).distinct()
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    return rows.join(leaks, F.col("row.doc_id").eqNullSafe(F.col("leaked")), "left_anti").select("row.*")
+    return rows.join(leaks, key("row.doc_id", "row.text") == F.col("leaked"), "left_anti").select("row.*")
