@@ -151,13 +151,19 @@ def item_hits(items: Items, lines: list[np.ndarray]) -> dict[tuple[int, int], tu
     begins = np.cumsum([0] + [len(line) + len(gap) for line in lines])
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
     found = items.candidates(whole)
+    # Candidates come in the order of their items, so one table of the current item's words serves them all.
+    in_item, current = np.zeros(len(items.vocabulary) + 1, bool), -1
     for item, place, n in zip(found[:, 0].tolist(), found[:, 1].tolist(), (np.searchsorted(begins, found[:, 2], "right") - 1).tolist()):
         words, line = items.words[item], lines[n]
+        if item != current:
+            in_item[:] = False
+            in_item[words] = True
+            current = item
         place = 4 * place - int(begins[n])
         allowed = int((1 - SIMILARITY) * len(words) + 1e-9)
         begin = max(0, place - allowed - 4)
         part = line[begin : max(0, place + len(words) + 2 * allowed + 8)]
-        if np.isin(part, words).sum() < len(words) - allowed:
+        if np.count_nonzero(in_item[part]) < len(words) - allowed:
             continue
         distance, end = best_place(words, part)
         if distance <= allowed:
