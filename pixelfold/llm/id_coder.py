@@ -18,25 +18,30 @@ import numpy as np
 
 BLOCK_IDS = 1 << 19
 LANE_IDS = 256
-TABLE_BITS = 20
+TABLE_BITS = 22
+#: Counters of four bits of an id lie side by side, so they cost one access to memory.
+SLOT_BITS = 4
 #: How slowly the counters of each order follow, as a power of two.
 PACE = (5, 3, 2)
 #: ids, lanes, bits per id, bytes of payload, checksum of the ids
 HEADER = struct.Struct("<IIIII")
 _X = np.arange(-2048, 2048)
-SQUASH = np.clip(np.rint(4096 / (1 + np.exp(-_X / 256))), 1, 4095).astype(np.int64)
-STRETCH = np.clip(np.searchsorted(SQUASH, np.arange(4096)) - 2048, -2047, 2047).astype(np.int64)
+SQUASH = np.clip(np.rint(4096 / (1 + np.exp(-_X / 256))), 1, 4095).astype(np.uint32)
+STRETCH = np.clip(np.searchsorted(SQUASH, np.arange(4096)) - 2048, -2047, 2047).astype(np.float64)
 
 
 class Mixer:
-    """Predicts the next bit of every lane, and learns from it."""
+    """Predicts the next bit of every lane, and learns from it.
+
+    Weights and inputs are whole numbers kept as floats, far below 2^53, so their products and sums are exact.
+    """
 
     def __init__(self, lanes: int, bits: int):
-        self.counters = np.full(3 << TABLE_BITS, 1 << 15, np.int64)
-        self.weights = np.full((bits, 3), 1 << 14, np.int64)
+        self.counters = np.full(3 << TABLE_BITS, 1 << 15, np.uint16)
+        self.weights = np.full((bits, 3), float(1 << 14))
         self.before = np.zeros((2, lanes), np.int64)
         self.first = (np.arange(3) << TABLE_BITS)[:, None]
-        self.pace = np.array(PACE)[:, None]
+        self.pace = np.array(PACE, np.int32)[:, None]
 
     def begin_id(self) -> None:
         one, two = self.before
@@ -45,18 +50,24 @@ class Mixer:
         self.depth = 0
 
     def predict(self) -> np.ndarray:
-        mixed = (self.context + self.node) * 0x5851F42D4C957F2D
-        self.at = ((mixed >> 40) & ((1 << TABLE_BITS) - 1)) + self.first
-        self.now = self.counters[self.at]
-        self.inputs = STRETCH[self.now >> 4]
-        self.chance = SQUASH[np.clip((self.weights[self.depth] @ self.inputs) >> 15, -2047, 2047) + 2048]
+        if self.depth % SLOT_BITS == 0:
+            mixed = (self.context + self.node) * 0x5851F42D4C957F2D
+            self.slot = ((mixed >> 40) & ((1 << TABLE_BITS) - (1 << SLOT_BITS))) + self.first
+            self.inner = np.ones_like(self.node)
+        self.at = self.slot + self.inner
+        self.now = self.counters.take(self.at)
+        self.inputs = STRETCH.take(self.now >> 4)
+        mix = (self.weights[self.depth] @ self.inputs).astype(np.int64) >> 15
+        self.chance = SQUASH.take(mix + 2048, mode="clip")
         return self.chance
 
     def learn(self, bit: np.ndarray) -> None:
-        self.counters[self.at] = self.now + (((bit * 65535) - self.now) >> self.pace)
-        error = (bit << 12) - self.chance
-        self.weights[self.depth] += (self.inputs @ error) // len(bit) >> 5
+        now = self.now.astype(np.int32)
+        self.counters[self.at] = (now + ((bit * np.int32(65535) - now) >> self.pace)).astype(np.uint16)
+        error = bit * 4096.0 - self.chance
+        self.weights[self.depth] += np.floor(self.inputs @ error / (32 * len(bit)))
         self.node = 2 * self.node + bit
+        self.inner = 2 * self.inner + bit
         self.depth += 1
 
     def end_id(self, ids: np.ndarray) -> None:
@@ -71,12 +82,12 @@ def encode(ids: np.ndarray) -> bytes:
     grid = np.zeros(lanes * steps, np.int64)
     grid[:n] = ids
     grid = np.ascontiguousarray(grid.reshape(lanes, steps).T)
-    low, high = np.zeros(lanes, np.int64), np.full(lanes, 0xFFFFFFFF, np.int64)
+    low, high = np.zeros(lanes, np.uint32), np.full(lanes, 0xFFFFFFFF, np.uint32)
     mixer, owners, out = Mixer(lanes, bits), [], []
     for now in grid:
         mixer.begin_id()
         for place in range(bits - 1, -1, -1):
-            bit = (now >> place) & 1
+            bit = ((now >> place) & 1).astype(np.int32)
             middle = low + ((high - low) >> 12) * mixer.predict()
             high = np.where(bit, middle, high)
             low = np.where(bit, low, middle + 1)
@@ -84,8 +95,8 @@ def encode(ids: np.ndarray) -> bytes:
             while len(full := np.flatnonzero((low ^ high) < 1 << 24)):
                 owners.append(full.astype(np.int32))
                 out.append((low[full] >> 24).astype(np.uint8))
-                low[full] = (low[full] << 8) & 0xFFFFFFFF
-                high[full] = (high[full] << 8) & 0xFFFFFFFF | 255
+                low[full] <<= 8
+                high[full] = high[full] << 8 | 255
         mixer.end_id(now)
     for shift in (24, 16, 8, 0):
         owners.append(np.arange(lanes, dtype=np.int32))
@@ -99,27 +110,27 @@ def decode(block: bytes) -> np.ndarray:
     """The ids of one block. A damaged block is an error."""
     n, lanes, bits, size, checksum = HEADER.unpack_from(block)
     sizes = np.frombuffer(block, "<u4", lanes, HEADER.size).astype(np.int64)
-    data = np.frombuffer(block, np.uint8, size - 4 * lanes, HEADER.size + 4 * lanes).astype(np.int64)
+    data = np.frombuffer(block, np.uint8, size - 4 * lanes, HEADER.size + 4 * lanes).astype(np.uint32)
     if sizes.sum() != len(data) or sizes.min() < 4:
         raise ValueError("a block of token ids is damaged")
-    data, at = np.append(data, np.zeros(4, np.int64)), np.cumsum(sizes) - sizes
+    data, at = np.append(data, np.zeros(4, np.uint32)), np.cumsum(sizes) - sizes
     code = (data[at] << 24) | (data[at + 1] << 16) | (data[at + 2] << 8) | data[at + 3]
     at += 4
-    low, high = np.zeros(lanes, np.int64), np.full(lanes, 0xFFFFFFFF, np.int64)
+    low, high = np.zeros(lanes, np.uint32), np.full(lanes, 0xFFFFFFFF, np.uint32)
     mixer, steps = Mixer(lanes, bits), -(-n // lanes)
     grid = np.zeros((steps, lanes), np.int64)
     for step in range(steps):
         mixer.begin_id()
         for _ in range(bits):
             middle = low + ((high - low) >> 12) * mixer.predict()
-            bit = (code <= middle).astype(np.int64)
+            bit = (code <= middle).astype(np.int32)
             high = np.where(bit, middle, high)
             low = np.where(bit, low, middle + 1)
             mixer.learn(bit)
             while len(full := np.flatnonzero((low ^ high) < 1 << 24)):
-                low[full] = (low[full] << 8) & 0xFFFFFFFF
-                high[full] = (high[full] << 8) & 0xFFFFFFFF | 255
-                code[full] = (code[full] << 8) & 0xFFFFFFFF | data[np.minimum(at[full], len(data) - 1)]
+                low[full] <<= 8
+                high[full] = high[full] << 8 | 255
+                code[full] = code[full] << 8 | data[np.minimum(at[full], len(data) - 1)]
                 at[full] += 1
         grid[step] = mixer.node - (1 << bits)
         mixer.end_id(grid[step])

@@ -12,6 +12,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelfold.llm.arrow_words import portions, split_words
 from pixelfold.llm.common import saved, table
 from pixelfold.llm.id_coder import BLOCK_IDS, decode, encode
 from pixelfold.llm.warc import opened
+from pixelfold.llm.word_codes import splits_at_spaces
 from pixelfold.session import arrow_map, fresh_dir
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 TEXTS_PER_CALL = 64
+WORDS_PER_CALL = 4096
+#: Words whose ids a task keeps, about 200 bytes each, and bytes of text that it takes apart at a time.
+KNOWN_WORDS = 1 << 19
+PORTION_BYTES = 4 << 20
 #: doc_id, whether it is null, ids in this block, whether the document ends here
 ENTRY = np.dtype([("doc_id", "<i8"), ("no_id", "u1"), ("ids", "<u4"), ("ends", "u1")])
 SIZES = struct.Struct("<4sIII")
@@ -44,16 +51,44 @@ def block_bytes(entries: list[tuple], ids: list[np.ndarray]) -> bytes:
 
 
 def tokenized(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
+    """The ids of each text. A tokenizer that encodes words apart from each other meets a word once and not at every use."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer)
+    model.no_padding()
+    model.no_truncation()
+    apart, known = splits_at_spaces(model), {}
     for batch in batches:
-        for start in range(0, batch.num_rows, TEXTS_PER_CALL):
-            part = batch.slice(start, TEXTS_PER_CALL)
-            texts = [t or "" for t in part["text"].to_pylist()]
-            for doc_id, found in zip(part["doc_id"].to_pylist(), model.encode_batch(texts, add_special_tokens=False)):
-                yield doc_id, np.array(found.ids + [end_id], np.int64)
+        for part in portions(batch, most=PORTION_BYTES):
+            doc_ids = part["doc_id"].to_pylist()
+            if apart:
+                starts, words = split_words(part["text"])
+                yield from zip(doc_ids, ids_by_word(model, known, starts, words.dictionary_encode(), end_id))
+                continue
+            for start in range(0, part.num_rows, TEXTS_PER_CALL):
+                texts = [t or "" for t in part["text"].slice(start, TEXTS_PER_CALL).to_pylist()]
+                for doc_id, found in zip(doc_ids[start:], model.encode_batch(texts, add_special_tokens=False)):
+                    yield doc_id, np.array(found.ids + [end_id], np.int64)
+
+
+def ids_by_word(model, known: dict[str, list[int]], starts: np.ndarray, words: pa.DictionaryArray, end_id: int) -> Iterator[np.ndarray]:
+    """The ids of texts given as words, each text from one of ``starts`` to the next. ``known`` keeps words for later calls."""
+    distinct = words.dictionary.to_pylist()
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    unseen = [w for w in distinct if w not in known]
+    for i in range(0, len(unseen), WORDS_PER_CALL):
+        some = unseen[i : i + WORDS_PER_CALL]
+        known.update(zip(some, (e.ids for e in model.encode_batch_fast(some, add_special_tokens=False))))
+    found = [known[w] for w in distinct]
+    lengths = np.fromiter(map(len, found), np.int64, len(found))
+    pool = np.fromiter(chain.from_iterable(found), np.int64, lengths.sum())
+    begins, which = np.cumsum(lengths) - lengths, words.indices.to_numpy(zero_copy_only=False)
+    after = np.concatenate(([0], np.cumsum(lengths[which])))
+    ids = pool[np.repeat(begins[which] - after[:-1], lengths[which]) + np.arange(after[-1])]
+    for a, b in zip(after[starts[:-1]], after[starts[1:]]):
+        yield np.append(ids[a:b], end_id)
 
 
 def file_writer(folder: str, tokenizer: str, end_id: int):

@@ -34,6 +34,12 @@ MERGED_AT_ONCE = 4096
 STEPS = 8
 
 
+def splits_at_spaces(model) -> bool:
+    """Whether a text's ids are those of its words in turn."""
+    apart = [model.encode(t, add_special_tokens=False).ids for t in ("one", "two", "one \n two ")]
+    return apart[0] + apart[1] == apart[2]
+
+
 def load_tokenizer(json: str):
     """The tokenizer, if it encodes texts word by word and decodes ids to tokens with spaces between."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -42,8 +48,7 @@ def load_tokenizer(json: str):
     model = Tokenizer.from_str(json)
     model.no_padding()
     model.no_truncation()
-    apart = [model.encode(t, add_special_tokens=False).ids for t in ("one", "two", "one \n two ")]
-    if model.decoder is not None or apart[0] + apart[1] != apart[2]:
+    if model.decoder is not None or not splits_at_spaces(model):
         raise ValueError("the tokenizer must encode words apart from each other and have no decoder of its own")
     return model
 

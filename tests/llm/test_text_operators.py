@@ -7,7 +7,9 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from pixelfold.llm import (
     decontaminate, id_coder, jaccard_join, language_model, line_templates, page_text, quality_rules, source_mix, token_files, url_filter, warc,
@@ -139,6 +141,26 @@ def test_token_files_hold_every_document(docs, tmp_path):
     assert all(np.frombuffer(r.ids, "<u4")[-1] == token_files.END_ID and len(r.ids) == 4 * r.n_tokens for r in rows)
 
 
+def test_token_files_hold_the_tokenizers_ids_and_encode_a_word_once():
+    with open(token_files.tokenizer_file(), encoding="utf-8") as f:
+        model = Tokenizer.from_str(f.read())
+    # Texts made up for the test.
+    texts = ["It's  a caf\u0065\u0301, A cafe\n", None, "a\u00a0b <|endoftext|>x \t" * 3, "", "It's A"]
+    asked = []
+
+    class Counting:
+        def encode_batch_fast(self, words, add_special_tokens):
+            asked.extend(words)
+            return model.encode_batch_fast(words, add_special_tokens=add_special_tokens)
+
+    known, got = {}, []
+    for part in (texts[:3], texts[3:]):
+        starts, words = token_files.split_words(pa.array(part, pa.string()))
+        got += [ids.tolist() for ids in token_files.ids_by_word(Counting(), known, starts, words.dictionary_encode(), 1)]
+    assert got == [model.encode(t or "", add_special_tokens=False).ids + [1] for t in texts]
+    assert len(asked) == len(set(asked))
+
+
 def test_archives_are_read_in_small_ranges(spark, tmp_path):
     pages = [(1, "http://a/x y", "same"), (2, None, "same"), (3, "http://b", None), (4, "http://c", "é" * 5000), (5, "http://d", "\x1f")]
     files = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"file://{tmp_path}/warc")
