@@ -14,26 +14,29 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelfold.llm.arrow_words import portions, split_words
 from pixelfold.llm.common import saved, table, words
-from pixelfold.llm.shingles import WORD, WordHashes
+from pixelfold.llm.shingles import WordHashes
 from pixelfold.session import arrow_map
 
 CLASSES = 64
 PASSES = 2
 RATE = 0.3
 BATCH = 4096
+#: Words whose classes are weighed at a time, few enough for a core's cache, and bytes of text that are read at a time.
+AT_ONCE = 256
+PORTION_BYTES = 2 << 20
 FOLDS, HELD_OUT = 7, 2
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-TO_LOWER = str.maketrans(UPPER, LOWER)
 
 
 def word_class(word: Column) -> Column:
@@ -53,19 +56,54 @@ class Reader:
             self.classes[ending] = zlib.crc32(ending.encode("utf-8", "replace")) % (CLASSES - 1) + 1
         return self.classes[ending]
 
-    def read(self, found: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Class of every word and of the end, and three features for each."""
-        n = len(found)
-        target = np.fromiter((self.class_of(w) for w in found), np.int64, n)
-        line = np.concatenate([np.zeros(2, np.uint64), np.fromiter((self.hashes[w] for w in found), np.uint64, n)])
-        one, two = line[1:], line[:-1]
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.DictionaryArray]:
+        """Where each text starts, with the end of the last; class of every word and of each text's end, with three features for
+        each; where each text's words start in the last item, the words."""
+        starts, found = split_words(pc.ascii_lower(texts.cast(pa.string())))
+        words = found.dictionary_encode()
+        distinct, which = words.dictionary.to_pylist(), words.indices.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter((self.hashes[w] for w in distinct), np.uint64, len(distinct))
+        classes = np.fromiter((self.class_of(w) for w in distinct), np.int64, len(distinct))
+        # Each text's words come after two places for the words before its first.
+        text = np.repeat(np.arange(len(texts)), np.diff(starts))
+        line = np.zeros(len(which) + 2 * len(texts), np.uint64)
+        line[np.arange(len(which)) + 2 * text + 2] = hashes[which]
+        at = starts + np.arange(len(texts) + 1)
+        two = np.arange(at[-1]) + np.repeat(np.arange(len(texts)), np.diff(at))
+        one, two = line[two + 1], line[two]
+        target = np.zeros(at[-1], np.int64)
+        target[np.arange(len(which)) + text] = classes[which]
         mixed = np.stack([one * np.uint64(0x9E3779B97F4A7C15), (one * np.uint64(3) + two) * np.uint64(0xC2B2AE3D27D4EB4F), (two + np.uint64(1)) * np.uint64(0x165667B19E3779F9)])
-        return np.append(target, 0), ((mixed >> np.uint64(31)) & self.mask).astype(np.int64)
+        return at, target, ((mixed >> np.uint64(31)) & self.mask).astype(np.int64), starts, words
+
+    def groups(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Classes and features of whole texts that have ``BATCH`` of them together. The last texts may have fewer."""
+        held, size = [], 0
+        for part in (part for batch in batches for part in portions(batch, most=PORTION_BYTES)):
+            at, target, features, _, _ = self.read(part["text"])
+            begin = 0
+            while begin < at[-1]:
+                full = np.searchsorted(at, begin + BATCH - size)
+                end = at[min(full, len(at) - 1)]
+                held.append((target[begin:end], features[:, begin:end]))
+                begin, size = end, size + end - begin
+                if size >= BATCH:
+                    yield np.concatenate([t for t, _ in held]), np.concatenate([f for _, f in held], axis=1)
+                    held, size = [], 0
+        if held:
+            yield np.concatenate([t for t, _ in held]), np.concatenate([f for _, f in held], axis=1)
 
 
-def log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+def exponents(bias: np.ndarray, weights: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The classes' weights less the greatest, their exponentials and the sum of those."""
+    one, two, three = features
+    logits = weights.take(one, axis=0)
+    logits += weights.take(two, axis=0)
+    logits += weights.take(three, axis=0)
+    logits += bias
+    logits -= logits.max(axis=1, keepdims=True)
+    shares = np.exp(logits)
+    return logits, shares, shares.sum(axis=1, keepdims=True)
 
 
 def trainer(model):
@@ -76,56 +114,56 @@ def trainer(model):
         weights, uses, reader = start.copy(), np.zeros(len(start), np.int64), Reader(len(start))
 
         def update(target: np.ndarray, features: np.ndarray) -> None:
-            error = -np.exp(log_softmax(bias + weights[features].sum(axis=0)))
+            error = np.empty((len(target), len(bias)), np.float32)
+            for i in range(0, len(target), AT_ONCE):
+                _, shares, total = exponents(bias, weights, features[:, i : i + AT_ONCE])
+                np.divide(shares, -total, out=error[i : i + AT_ONCE])
             error[np.arange(len(target)), target] += 1
             for used in features:
                 order = np.argsort(used, kind="stable")
                 ids, first, n = np.unique(used[order], return_index=True, return_counts=True)
                 uses[ids] += n
-                weights[ids] += np.add.reduceat(error[order], first) * (RATE / np.sqrt(n * (1 + uses[ids] / 64)))[:, None].astype(np.float32)
+                weights[ids] += np.add.reduceat(error.take(order, axis=0), first) * (RATE / np.sqrt(n * (1 + uses[ids] / 64)))[:, None].astype(np.float32)
 
-        held, size = [], 0
-        for batch in batches:
-            for text in batch["text"]:
-                held.append(reader.read(WORD.findall((text.as_py() or "").translate(TO_LOWER))))
-                size += len(held[-1][0])
-                if size >= BATCH:
-                    target, features = np.concatenate([t for t, _ in held]), np.concatenate([f for _, f in held], axis=1)
-                    for i in range(0, size, BATCH):
-                        update(target[i : i + BATCH], features[:, i : i + BATCH])
-                    held, size = [], 0
-        if held:
-            update(np.concatenate([t for t, _ in held]), np.concatenate([f for _, f in held], axis=1))
+        for target, features in reader.groups(batches):
+            for i in range(0, len(target), BATCH):
+                update(target[i : i + BATCH], features[:, i : i + BATCH])
         met = np.flatnonzero(uses)
         for i in range(0, len(met), 1024):
             ids = met[i : i + 1024]
-            change = ((weights[ids] - start[ids]) * uses[ids, None]).astype(np.float64)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(uses[ids]), pa.array(list(change))], ["feature", "uses", "change"])
+            change = ((weights[ids] - start[ids]) * uses[ids, None]).astype(np.float32)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * CLASSES, pa.int32()), pa.array(change.ravel()))
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(uses[ids]), lists], ["feature", "uses", "change"])
 
     return run
 
 
+def word_counts(starts: np.ndarray, words: pa.DictionaryArray) -> pa.ListArray:
+    """The distinct words of each text with their counts."""
+    size = len(words.dictionary) or 1
+    text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    pairs, times = np.unique(text * size + words.indices.to_numpy(zero_copy_only=False), return_counts=True)
+    ends = np.searchsorted(pairs, np.arange(len(starts)) * size)
+    counted = pa.StructArray.from_arrays([words.dictionary.take(pa.array(pairs % size)), pa.array(times, pa.int64())], ["word", "times"])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), counted)
+
+
 def scorer(model):
     """``number, doc_id, class_score, words`` (distinct words with their counts) of every text."""
-    counted = pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64())]))
-    schema = pa.schema([("number", pa.int64()), ("doc_id", pa.int64()), ("class_score", pa.float64()), ("words", counted)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bias, weights = model.value
         reader, number = Reader(len(weights)), TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for begin in range(0, batch.num_rows, 64):
-                rows = []
-                for row in batch.slice(begin, 64).to_pylist():
-                    found = WORD.findall((row["text"] or "").translate(TO_LOWER))
-                    target, features = reader.read(found)
-                    score = 0.0
-                    for i in range(0, len(target), BATCH):
-                        part = target[i : i + BATCH]
-                        score += float(log_softmax(bias + weights[features[:, i : i + BATCH]].sum(axis=0))[np.arange(len(part)), part].sum())
-                    rows.append({"number": number, "doc_id": row["doc_id"], "class_score": score / math.log(10), "words": [{"word": w, "times": n} for w, n in Counter(found).items()]})
-                    number += 1
-                yield pa.RecordBatch.from_pylist(rows, schema)
+        for part in (part for batch in batches for part in portions(batch, most=PORTION_BYTES)):
+            at, target, features, starts, words = reader.read(part["text"])
+            scores = np.empty(len(target))
+            for i in range(0, len(target), AT_ONCE):
+                logits, _, total = exponents(bias, weights, features[:, i : i + AT_ONCE])
+                scores[i : i + AT_ONCE] = logits[np.arange(len(logits)), target[i : i + AT_ONCE]] - np.log(total[:, 0])
+            numbers = pa.array(np.arange(number, number + part.num_rows))
+            number += part.num_rows
+            class_scores = pa.array(np.add.reduceat(scores, at[:-1]) / math.log(10))
+            yield pa.RecordBatch.from_arrays([numbers, part["doc_id"], class_scores, word_counts(starts, words)], ["number", "doc_id", "class_score", "words"])
 
     return run
 
@@ -137,7 +175,7 @@ def train(texts: DataFrame, class_sizes: np.ndarray, passes: int = PASSES):
     bias = np.log((class_sizes + 1) / (class_sizes.sum() + CLASSES)).astype(np.float32)
     weights = np.zeros((features, CLASSES), np.float32)
     for _ in range(passes):
-        changes = arrow_map(texts, trainer(spark.sparkContext.broadcast((bias, weights))), "feature long, uses long, change array<double>")
+        changes = arrow_map(texts, trainer(spark.sparkContext.broadcast((bias, weights))), "feature long, uses long, change array<float>")
         sums = [F.sum(F.get("change", F.lit(i))) for i in range(CLASSES)]
         mean = changes.groupBy("feature").agg(F.sum("uses").alias("uses"), F.array(*sums).alias("change")).toArrow().combine_chunks()
         if mean.num_rows:

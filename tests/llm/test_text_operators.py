@@ -189,6 +189,20 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     assert got["n_tokens"].min() == 1
 
 
+def test_language_model_reads_texts_side_by_side():
+    texts = [None, "Sol dol SOL", "", " \t", "dol\nkit dol \u00c9t", "kit"]
+    reader = language_model.Reader(1 << 12)
+    at, target, features, starts, words = reader.read(pa.array(texts, pa.string()))
+    counted = language_model.word_counts(starts, words).to_pylist()
+    assert at.tolist() == [0, 1, 5, 6, 7, 12, 14]
+    for i, text in enumerate(texts):
+        alone = reader.read(pa.array([text], pa.string()))
+        assert target[at[i] : at[i + 1]].tolist() == alone[1].tolist() and alone[1][-1] == 0
+        assert features[:, at[i] : at[i + 1]].tolist() == alone[2].tolist()
+        found = [w.replace("SOL", "sol").replace("Sol", "sol") for w in (text or "").split()]
+        assert {w["word"]: w["times"] for w in counted[i]} == {w: found.count(w) for w in found}
+
+
 def test_recurring_templates_are_dropped(spark):
     rows = [(i, f"own line {' '.join(prose(i, 5))}\nPage {i} of the yearly report") for i in range(4)] + [(9, None), (10, "")]
     got = {r["row"]["doc_id"]: r for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
