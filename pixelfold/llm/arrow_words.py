@@ -2,26 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text that are split into words at a time.
-PORTION_BYTES = 8 << 20
-
-
-def portions(batch: pa.RecordBatch, column: str = "text", most: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about ``most`` bytes of ``column``; a longer text is a slice of its own."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < batch.num_rows:
-        done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + most, "right")))
-        yield batch.slice(start, stop - start)
-        start = stop
+from pixelfold.functions.batches import portions
 
+__all__ = ["joined", "portions", "split_words", "word_bytes"]
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.StringArray]:
     """Where each text's words start, with the end of the last, and all words in order.
