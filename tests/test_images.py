@@ -8,13 +8,14 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pixelfold.functions import imaging as K
 from pixelfold.functions.codecs import DecodeError, decode, to_rgb
 from pixelfold.operators import stats as ST
 from pixelfold.operators import transforms as TR
-from pixelfold.sources.images import load_images, probe_images
+from pixelfold.sources.images import _decoder, load_images, probe_images
 from pixelfold.sources.listing import manifest
 
 ROOT = "file:/data/pests/"
@@ -198,6 +199,26 @@ def test_tensor_normalize_round_trip(spark):
         TR.normalize(t, std=(1.0, 0.0, 1.0))
 
 
+def test_image_tasks_work_in_slices_of_limited_size():
+    # Damaged files, made up for the test: each becomes a placeholder of 150 kB.
+    files = pa.RecordBatch.from_pydict({"filepath": [str(i) for i in range(300)], "content": [b"x"] * 300})
+    decoded = list(_decoder(["filepath"], "placeholder", 224, False)([files]))
+    assert [k for b in decoded for k in b["filepath"].to_pylist()] == [str(i) for i in range(300)]
+    assert max(b.nbytes for b in decoded) < 10 << 20
+    whole = pa.Table.from_batches(decoded).combine_chunks().to_batches()
+    tensors = list(TR._mapper(["filepath"], [], [], True)(whole))
+    assert sum(b.num_rows for b in tensors) == 300 and max(b.nbytes for b in tensors) < 10 << 20
+
+
+def test_normalize_passes_missing_tensors_on(spark):
+    rows = [("a", [3, 1, 1], [0.5, float("nan"), 1.0]), ("b", None, None), ("c", [3, 0, 4], [])]
+    tensors = spark.createDataFrame(rows, "filepath string, shape array<int>, values array<float>")
+    once = {r.filepath: r["values"] for r in TR.normalize(tensors, (0.5, 0.5, 0.5), (0.5, 0.5, 0.5)).collect()}
+    assert once["a"][::2] == [0.0, 1.0] and math.isnan(once["a"][1]) and once["b"] is None and once["c"] == []
+    back = {r.filepath: (r["shape"], r["values"]) for r in TR.denormalize(tensors, (0, 0, 0), (1, 1, 1)).collect()}
+    assert back == {"a": ([1, 1, 3], [0.5, 1.0, 1.0]), "b": ([None, None, 3], []), "c": ([0, 4, 3], [])}
+
+
 def test_crop_and_resize_sizes(spark):
     assert K.shorter_side_size(480, 640, 256) == (256, 341)
     assert (K.crop_offset(341, 224), K.crop_offset(256, 224)) == (58, 16)
