@@ -248,6 +248,13 @@ def test_channel_stats_match_brute_force(spark):
         assert math.isclose(got[c]["std"], allpx[:, c].std(), rel_tol=1e-9)
 
 
+@pytest.mark.parametrize("side", [(5, 7), (40, 24), (256, 256)])
+def test_pixels_for_sums_equal_resized_images(side):
+    img = np.random.default_rng(3).integers(0, 256, (*side, 3)).astype(np.uint8)
+    planes = K.resized_planes(img, 256, 256)
+    assert planes.shape == (3, 256, 256) and (planes.transpose(1, 2, 0) == K.resize(img, 256, 256)).all()
+
+
 def test_stats_cache_reuses_and_recomputes(spark, tmp_path):
     t = dt.datetime(2026, 3, 1)
     rows = [("p1", t, png(RGB, 2)), ("p2", t, png(GRAY, 0))]
