@@ -142,7 +142,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     parsed = saved(arrow_map(pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html"), parse_pages, PARSED), "page-text")
     parsed = parsed.withColumn("host", host_of(F.col("url")))
-    slots = article_slots(parsed).select("host", "slots", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt"))
+    # Once written, the slots have a known size. Few enough are sent to the pages, which then need no shuffle.
+    slots = saved(article_slots(parsed), "page-text")
+    slots = slots.select("host", "slots", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt"))
     rows = parsed.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS))).join(slots, ["host", "salt"], "left")
     here = F.array_intersect(F.coalesce("slots", F.array().cast("array<string>")), F.transform("elements", lambda e: e["path"]))
     slot = F.coalesce(F.array_max(F.transform(here, lambda p: F.struct(F.char_length(p).alias("n"), p.alias("path"))))["path"], F.lit(""))

@@ -236,3 +236,16 @@ def test_quality_rules_on_odd_rows(docs):
     got = {r["row"]["doc_id"]: (r.n_words, r.base_failed, r.kept) for r in quality_rules.judge(docs.filter("doc_id is null or doc_id != 8")).collect()}
     assert got[1] == (200, False, True) and got[4] == got[5] == got[9] == (0, True, False) and got[7] == (2, True, False)
     assert quality_rules.keep_good(docs).columns == docs.columns
+
+
+def test_pages_are_not_shuffled_for_a_few_templates(spark):
+    digits = np.random.default_rng(1).bytes(500 * 200).hex()  # text that does not compress
+    rows = [(i, f"http://h/{i}", f"<html><body><div class=x><p>{digits[i * 400 : i * 400 + 400]}</p></div></body></html>") for i in range(500)]
+    limit, before = "spark.sql.autoBroadcastJoinThreshold", spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set(limit, "20000")
+    try:
+        texts = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+        plan = texts._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and texts.count() == 500
+    finally:
+        spark.conf.set(limit, before)
