@@ -6,12 +6,12 @@ as the posterior probability that its Jaccard similarity reaches the threshold f
 tolerance. What is left is verified on the whole shingle sets.
 
 A bucket of n nodes isn't expanded into n² pairs. All its nodes are compared with the bucket's first
-node, and the confirmed pairs are joined into components. Then, in every bucket that still holds
-several components, each node outside the largest one is compared with all nodes of the others.
-Pairs left out are those already known to be in one class.
+and last node, and the confirmed pairs are joined into components. Buckets that still hold several
+components are then compared in blocks of nodes, two by two. A comparison returns no more links than
+it takes to join the components. Pairs left out are those already known to be in one class.
 
 Links are counted once the classes are known, as near texts always share a class. Large classes are
-cut into blocks that are compared two by two, and each comparison returns counts instead of pairs.
+compared in blocks too, and each comparison returns counts instead of pairs.
 """
 
 from __future__ import annotations
@@ -141,16 +141,75 @@ def met_first(members: DataFrame) -> DataFrame:
     return met.filter("a != node and (a = least or node != least)").select("a", F.col("node").alias("b")).distinct()
 
 
-def met_across(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of one bucket and different components, unless both are in the bucket's largest."""
+def unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``node, class, group``: nodes of buckets that hold several components. Such buckets with a node in common are one group."""
     members = members.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-    sizes = members.groupBy("bucket", "class").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("bucket").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes")).filter("classes > 1")
-    mixed = mixed.select("bucket", "largest", every_salt().alias("salt"))
-    members = saved(members.withColumn("salt", salt("node")).join(mixed, ["bucket", "salt"]), "jaccard-join")
-    others = members.filter("class != largest").select("bucket", F.col("node").alias("a"), F.col("class").alias("of"), every_salt().alias("salt"))
-    pairs = members.join(others, ["bucket", "salt"]).filter((F.col("class") != F.col("of")) & ((F.col("class") == F.col("largest")) | (F.col("a") < F.col("node"))))
-    return pairs.select("a", F.col("node").alias("b")).distinct()
+    mixed = members.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("greatest"), F.min("node").alias("first")).filter("least < greatest")
+    members = saved(members.join(mixed.select("bucket", "first"), "bucket").select("node", "class", "first").distinct(), "jaccard-join")
+    groups = components(members.select(F.col("first").alias("a"), F.col("node").alias("b")))
+    return saved(members.select("node", "class").distinct().join(groups.withColumnRenamed("class", "group"), "node"), "jaccard-join")
+
+
+def in_blocks(members: DataFrame) -> DataFrame:
+    """``low, high, block`` for every comparison of two blocks that a node of a group takes part in.
+
+    Nodes of a group's largest component are in blocks of their own, which aren't compared with each other.
+    """
+    sizes = members.groupBy("group", "class").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("group").agg(F.max_by("class", F.struct("n", "class")).alias("largest"))
+    members = members.join(largest, "group").withColumn("main", F.col("class") == F.col("largest")).drop("largest")
+    count = lambda main: F.ceil(F.greatest(F.count(F.when(main, 1)) / BLOCK_NODES, F.coalesce(F.sum(F.when(main, F.length("shingles"))), F.lit(0)) / BLOCK_BYTES))
+    blocks = members.groupBy("group").agg(count(~F.col("main")).alias("others"), count(F.col("main")).alias("mains"))
+    members = members.join(blocks, "group")
+    place = F.when(F.col("main"), F.col("others") + F.pmod(F.xxhash64("node"), "mains")).otherwise(F.pmod(F.xxhash64("node"), "others"))
+    met = F.sequence(F.lit(0).cast("long"), F.col("others") + F.when(F.col("main"), 0).otherwise(F.col("mains")) - 1)
+    members = members.withColumn("block", place).withColumn("other", F.explode(met))
+    return members.select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "class", "signature", "shingles")
+
+
+def joined_in_blocks(threshold: float, tolerance: float):
+    """Links that join the components of two blocks, or of one block: for every node the first that a chain of near pairs reaches."""
+    needed = least_matches(threshold, tolerance)[-1]
+
+    def run(met: pa.Table) -> pa.Table:
+        block, (_, known) = np.array(met["block"]), np.unique(np.array(met["class"]), return_inverse=True)
+        signatures = np.frombuffer(b"".join(met["signature"].to_pylist()), np.uint32).reshape(-1, SIGNATURE)
+        matches = np.zeros((len(block), len(block)), np.uint8)
+        for values in signatures.T:
+            matches += values[:, None] == values
+        likely = (matches >= needed) & (known[:, None] != known)
+        if met["low"][0] != met["high"][0]:
+            likely &= block[:, None] != block
+        asked = np.flatnonzero(likely.any(axis=1))
+        nodes = met["node"].take(pa.array(asked))
+        if not len(asked):
+            return pa.table({"a": nodes, "b": nodes})
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in met["shingles"].take(pa.array(asked))]
+        sizes, both = np.array([len(s) for s in sets]), common_shingles(sets)
+        near = likely[np.ix_(asked, asked)] & (both >= threshold * (sizes[:, None] + sizes - both))
+        first, before = np.arange(len(asked)), None
+        while before is None or (first != before).any():
+            before = first
+            first = np.minimum(first, np.where(near, first, len(asked)).min(axis=1))
+        moved = np.flatnonzero(first != np.arange(len(asked)))
+        return pa.table({"a": nodes.take(pa.array(first[moved])), "b": nodes.take(pa.array(moved))})
+
+    return run
+
+
+def met_across(members: DataFrame, classes: DataFrame, nodes: DataFrame, texts: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+    """``a, b``: links between different components that share a bucket, as many as it takes to join them."""
+    open_nodes = unsettled(members, classes)
+    asked = saved(open_nodes.join(nodes.select("node", "first", "signature"), "node"), "jaccard-join")
+    whole = saved(asked.join(sets_of(asked, texts), "node"), "jaccard-join")
+    ship_package(members.sparkSession)
+    return saved(in_blocks(whole).groupBy("group", "low", "high").applyInArrow(joined_in_blocks(threshold, tolerance), PAIR), "jaccard-join")
+
+
+def sets_of(asked: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node, shingles`` of nodes with their ``first`` text's key."""
+    keys = asked.select(F.col("first").alias("key")).distinct()
+    return arrow_map(texts.join(keys, "key", "left_semi").select("text"), whole_sets, SETS_SCHEMA).dropDuplicates(["node"])
 
 
 def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
@@ -190,9 +249,7 @@ def link_counts(classes: DataFrame, nodes: DataFrame, texts: DataFrame, threshol
     sizes = classes.groupBy("class").agg(F.count("*").alias("n"))
     pairs = classes.join(sizes.filter("n = 2"), "class").select("node", F.lit(1).cast("long").alias("near"))
     larger = saved(classes.join(sizes.filter("n > 2"), "class"), "jaccard-join")
-    asked = larger.join(nodes, "node").select(F.col("first").alias("key")).distinct()
-    sets = arrow_map(texts.join(asked, "key", "left_semi").select("text"), whole_sets, SETS_SCHEMA).dropDuplicates(["node"])
-    members = saved(larger.join(sets, "node"), "jaccard-join")
+    members = saved(larger.join(sets_of(larger.join(nodes, "node"), texts), "node"), "jaccard-join")
     blocks = members.groupBy("class").agg(F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum(F.length("shingles")) / BLOCK_BYTES)).alias("blocks"))
     members = members.join(blocks, "class").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     met = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -217,7 +274,7 @@ def classified(docs: DataFrame, threshold: float, tolerance: float, links: bool
     nodes = saved(nodes, "jaccard-join")
     members = bucketed(nodes)
     near = confirmed(met_first(members), nodes, texts, threshold, tolerance)
-    across = confirmed(met_across(members, components(near)), nodes, texts, threshold, tolerance)
+    across = met_across(members, components(near), nodes, texts, threshold, tolerance)
     linked = components(near.union(across))
     known = saved(nodes.drop("signature").join(linked, "node", "left").withColumn("class", F.coalesce("class", "node")), "jaccard-join")
     classes = known.groupBy("class").agg(F.min("first_id").alias("class_id"), F.min("first").alias("class_key"))

@@ -54,6 +54,28 @@ def test_every_near_text_is_counted_as_a_link(spark, monkeypatch):
     assert min(near[:-1]) >= 59 and {r.doc_id: r.n_links for r in got.collect()} == dict(enumerate(near))
 
 
+def test_texts_just_below_the_threshold_are_not_paired_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 64)
+    rows, saved = [], jaccard_join.saved
+    monkeypatch.setattr(jaccard_join, "saved", lambda df, job: (out := saved(df, job), rows.append(out.count()))[0])
+    base, rng = prose(23, 200), random.Random(24)
+    texts = []
+    for i in range(240):
+        text = list(base)
+        for at in rng.sample(range(5, 195, 6), 4):
+            text[at] = f"changed{i}"
+        # Every tenth text has a near one, which is found only by comparing all of them.
+        texts += [text] if i % 10 else [text, [*text[:-1], "end"]]
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    near = [[j for j, b in enumerate(sets) if len(a & b) >= 0.8 * len(a | b)] for a in sets]
+    least = list(range(len(texts)))
+    for _ in texts:
+        least = [min(least[j] for j in js) for js in near]
+    got = jaccard_join.near_classes(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in got} == {i: (least[i], len(near[i]) - 1) for i in range(len(texts))}
+    assert len(set(least)) > 100 and max(rows) < len(texts) * len(texts) / 4
+
+
 def test_posterior_keeps_pairs_at_the_threshold():
     needed = jaccard_join.least_matches(0.8, 1e-4)
     assert all(m < 0.8 * n for m, n in zip(needed, range(16, 129, 16))) and needed == sorted(needed) and needed[-1] > 64
