@@ -247,6 +247,21 @@ def test_exact_copies_keep_their_lines(spark):
     assert [r.kept_text for r in got] == [text for _, text in rows]
 
 
+def test_lines_are_not_shuffled_for_a_few_recurring_ones(spark, monkeypatch):
+    plans, saved = [], line_templates.saved
+    monkeypatch.setattr(line_templates, "saved", lambda df, job: (plans.append((df.columns, df._jdf.queryExecution().executedPlan().toString())), saved(df, job))[1])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        own = [[" ".join(prose(1000 + 9 * i + j, 12)) for j in range(9)] for i in range(300)]
+        rows = spark.createDataFrame([(i, "\n".join([*lines, "all texts end with this line"])) for i, lines in enumerate(own)], "doc_id long, text string")
+        assert {tuple(r.dropped) for r in line_templates.drop_recurring_lines(rows).collect()} == {(9,)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    (plan,) = [plan for columns, plan in plans if {"leaf", "fields"} <= set(columns)]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_page_text_leaves_out_the_template(spark):
     page = "<html><body><nav><a>Home</a></nav><div class='cookie-notice'>We use it</div><div class=x><h1>T &amp; {0}</h1><p>Long  text of page {0} that<br>goes on<p>More</div><footer>End</footer><script>'</p>'</script></body></html>"
     rows = [(i, f"http://h/{i}", page.replace("{0}", str(i))) for i in range(3)] + [(7, None, None), (8, "http://h/8", "plain")]
