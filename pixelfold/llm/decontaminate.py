@@ -39,6 +39,8 @@ STRIDE = 2
 MIN_ITEM_WORDS = 5
 ITEMS_PER_BLOCK = 5000
 STRETCH = 1 << 18
+#: Words of candidates that are compared with an item at a time.
+COMPARED_WORDS = 1 << 17
 #: Entries of the table of word sequences. Those that collide only cause needless walks.
 SEQUENCES = 1 << 22
 WORD = re.compile(r"\w+")
@@ -132,15 +134,30 @@ class Items:
         return rows[first]
 
 
-def best_place(item: np.ndarray, line: np.ndarray) -> tuple[int, int]:
-    """Least edit distance in words between the item and any part of the line, and that part's end."""
-    steps = np.arange(len(line) + 1)
-    row = np.zeros(len(line) + 1, np.int64)
-    for word in item:
+def windows(line: np.ndarray, start: np.ndarray, length: np.ndarray, step: int = 1) -> np.ndarray:
+    """One row for each part of the line, forwards or backwards from its start. Zeros, which no item holds, fill the shorter ones."""
+    places = np.arange(length.max(initial=0))
+    return np.where(places < length[:, None], line.take(start[:, None] + step * places, mode="clip"), 0)
+
+
+def best_places(items: list[np.ndarray], parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each item the least edit distance in words to any stretch of its row of ``parts``, and that stretch's end.
+
+    Items stand in ascending order of length, so those that are through come first.
+    """
+    lengths, steps = np.array([len(item) for item in items], np.int64), np.arange(parts.shape[1] + 1, dtype=np.int32)
+    words = np.zeros((len(items), lengths.max(initial=0)), np.int64)
+    words[np.arange(words.shape[1]) < lengths[:, None]] = np.concatenate(items) if items else []
+    distance, end = np.zeros((2, len(items)), np.int64)
+    row, done = np.zeros((len(items), len(steps)), np.int32), 0
+    for i in range(words.shape[1]):
         new = row + 1
-        new[1:] = np.minimum(new[1:], row[:-1] + (line != word))
-        row = np.minimum.accumulate(new - steps) + steps
-    return int(row.min()), int(row.argmin())
+        np.minimum(new[:, 1:], row[:, :-1] + (parts[done:] != words[done:, i : i + 1]), out=new[:, 1:])
+        row = np.minimum.accumulate(new - steps, axis=1) + steps
+        if through := int(np.searchsorted(lengths, i + 1, "right")) - done:
+            distance[done : done + through], end[done : done + through] = row[:through].min(axis=1), row[:through].argmin(axis=1)
+            row, done = row[through:], done + through
+    return distance, end
 
 
 def item_hits(items: Items, lines: list[np.ndarray]) -> dict[tuple[int, int], tuple[int, int, int]]:
@@ -151,25 +168,36 @@ def item_hits(items: Items, lines: list[np.ndarray]) -> dict[tuple[int, int], tu
     begins = np.cumsum([0] + [len(line) + len(gap) for line in lines])
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
     found = items.candidates(whole)
+    in_item, likely = np.zeros(len(items.vocabulary) + 1, bool), [np.empty((4, 0), np.int64)]
     # Candidates come in the order of their items, so one table of the current item's words serves them all.
-    in_item, current = np.zeros(len(items.vocabulary) + 1, bool), -1
-    for item, place, n in zip(found[:, 0].tolist(), found[:, 1].tolist(), (np.searchsorted(begins, found[:, 2], "right") - 1).tolist()):
-        words, line = items.words[item], lines[n]
-        if item != current:
-            in_item[:] = False
-            in_item[words] = True
-            current = item
-        place = 4 * place - int(begins[n])
+    cuts = np.flatnonzero(np.diff(found[:, 0], prepend=-1, append=-1)).tolist()
+    for first, last in zip(cuts, cuts[1:]):
+        words = items.words[found[first, 0]]
         allowed = int((1 - SIMILARITY) * len(words) + 1e-9)
-        begin = max(0, place - allowed - 4)
-        part = line[begin : max(0, place + len(words) + 2 * allowed + 8)]
-        if np.count_nonzero(in_item[part]) < len(words) - allowed:
-            continue
-        distance, end = best_place(words, part)
-        if distance <= allowed:
-            back = best_place(words[::-1], part[:end][::-1])[1]
-            hit = (distance, begin + end - back, begin + end)
-            best[n, item] = min(best.get((n, item), hit), hit)
+        in_item[:] = False
+        in_item[words] = True
+        at_once = max(1, COMPARED_WORDS // (len(words) + 3 * allowed + 12))
+        for some in range(first, last, at_once):
+            item, place, at = found[some : min(last, some + at_once)].T
+            n = np.searchsorted(begins, at, "right") - 1
+            start = np.maximum(begins[n], 4 * place - allowed - 4)
+            length = np.minimum(begins[n + 1] - len(gap), 4 * place + len(words) + 2 * allowed + 8) - start
+            enough = np.count_nonzero(in_item[windows(whole, start, length)], axis=1) >= len(words) - allowed
+            likely.append(np.stack([item, n, start, length])[:, enough])
+    item, n, start, length = np.concatenate(likely, axis=1)
+    sizes = np.array([len(words) for words in items.words], np.int64)[item]
+    order = np.argsort(sizes, kind="stable")
+    while len(order):
+        # As many as fit beside the longest of them.
+        fit = max(1, int(np.searchsorted(np.arange(1, len(order) + 1) * np.maximum.accumulate(length[order]), COMPARED_WORDS, "right")))
+        some, order = order[:fit], order[fit:]
+        distance, end = best_places([items.words[i] for i in item[some]], windows(whole, start[some], length[some]))
+        hit = distance <= ((1 - SIMILARITY) * sizes[some] + 1e-9).astype(np.int64)
+        some, distance, end = some[hit], distance[hit], end[hit]
+        back = best_places([items.words[i][::-1] for i in item[some]], windows(whole, start[some] + end - 1, end, -1))[1]
+        end += start[some] - begins[n[some]]
+        for line, i, *place in np.stack([n[some], item[some], distance, end - back, end], axis=1).tolist():
+            best[line, i] = min(best.get((line, i), tuple(place)), tuple(place))
     return best
 
 

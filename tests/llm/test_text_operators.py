@@ -103,6 +103,32 @@ def test_random_edits_reach_the_target_recall():
     assert found >= 190
 
 
+def test_items_of_all_lengths_are_compared_side_by_side(monkeypatch):
+    items, rng = decontaminate.Items([(i, " ".join(prose(i, 6 + 3 * i))) for i in range(12)]), random.Random(8)
+    lines = []
+    for trial in range(60):
+        words = items.words[trial % 12].tolist()
+        if trial % 3:
+            del words[rng.randrange(len(words))]
+        lines.append(np.array([0] * (trial % 4) + words + [0] * (trial % 2), np.int64))
+    asked, compare = [], decontaminate.best_places
+    monkeypatch.setattr(decontaminate, "best_places", lambda rows, parts: asked.append(len(rows)) or compare(rows, parts))
+    found = decontaminate.item_hits(items, lines)
+    assert len(asked) == 2 and len(found) >= 55
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row = row, [i] + [0] * len(b)
+            for j, y in enumerate(b, 1):
+                row[j] = min(before[j] + 1, row[j - 1] + 1, before[j - 1] + (x != y))
+        return row[-1]
+
+    for (line, item), (edits, start, end) in found.items():
+        part, words = lines[line], items.words[item]
+        assert edits == distance(words, part[start:end]) == min(distance(words, part[a:b]) for a in range(5) for b in range(len(part) - 3, len(part) + 1))
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, s, 10 + i % 7) for i, s in enumerate(["a", "b", None] * 400)]
     got = source_mix.assign_copies(spark.createDataFrame(rows, "doc_id long, source string, size long")).toPandas()
