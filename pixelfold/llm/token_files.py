@@ -37,7 +37,7 @@ PORTION_BYTES = 4 << 20
 #: doc_id, whether it is null, ids in this block, whether the document ends here
 ENTRY = np.dtype([("doc_id", "<i8"), ("no_id", "u1"), ("ids", "<u4"), ("ends", "u1")])
 SIZES = struct.Struct("<4sIII")
-MAGIC = b"TIDS"
+MAGIC = b"TID2"
 
 FILES = "file string, place long, ids long, bytes long"
 DOCS = "place long, doc_id long, start long, n_tokens long, ids binary"

@@ -181,6 +181,15 @@ def test_coder_round_trip(ids):
         id_coder.decode(block[:16] + bytes([block[16] ^ 1]) + block[17:])
 
 
+def test_frequent_ids_take_few_steps(monkeypatch):
+    steps, predict = [], id_coder.Mixer.predict
+    monkeypatch.setattr(id_coder.Mixer, "predict", lambda mixer: steps.append(len(mixer.inner)) or predict(mixer))
+    ids = np.array([40000 + i % 15 for i in range(2000)] + list(range(50)), np.int64)
+    block = id_coder.encode(ids)
+    assert sum(steps) < 5 * len(ids)
+    assert (id_coder.decode(block) == ids).all()
+
+
 def test_token_files_hold_every_document(docs, tmp_path):
     files = token_files.write_token_files(docs, f"file://{tmp_path}/tokens", token_files.tokenizer_file())
     rows = sorted(token_files.read_token_files(files).collect(), key=lambda r: r.start)
