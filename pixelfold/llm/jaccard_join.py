@@ -104,12 +104,19 @@ def with_values(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return pairs.join(firsts, ["a", "salt"]).select("a", "b", "of_a", "of_b")
 
 
+def sets_for(keys: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node, shingles`` of the texts with one of ``keys``. Written first, the keys have a known size: where they are few,
+    they go to the texts and the texts stay in place."""
+    keys = saved(keys.distinct(), "jaccard-join")
+    return arrow_map(texts.join(keys, "key", "left_semi").select("text"), whole_sets, SETS_SCHEMA)
+
+
 def confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, threshold: float, tolerance: float) -> DataFrame:
     """The pairs that reach the threshold. Shingle sets are made anew from the few texts that need it,
     which takes less room than keeping them for all."""
     likely = saved(arrow_map(with_values(saved(pairs, "jaccard-join"), nodes, "signature"), pruned(threshold, tolerance), PAIR), "jaccard-join")
-    asked = likely.select("a").union(likely.select("b")).distinct().join(nodes, F.col("a") == F.col("node")).select(F.col("first").alias("key")).distinct()
-    sets = saved(arrow_map(texts.join(asked, "key", "left_semi").select("text"), whole_sets, SETS_SCHEMA), "jaccard-join")
+    asked = likely.select("a").union(likely.select("b")).distinct().join(nodes, F.col("a") == F.col("node")).select(F.col("first").alias("key"))
+    sets = saved(sets_for(asked, texts), "jaccard-join")
     return saved(arrow_map(with_values(likely, sets, "shingles"), verified(threshold), PAIR).distinct(), "jaccard-join")
 
 
@@ -208,8 +215,7 @@ def met_across(members: DataFrame, classes: DataFrame, nodes: DataFrame, texts:
 
 def sets_of(asked: DataFrame, texts: DataFrame) -> DataFrame:
     """``node, shingles`` of nodes with their ``first`` text's key."""
-    keys = asked.select(F.col("first").alias("key")).distinct()
-    return arrow_map(texts.join(keys, "key", "left_semi").select("text"), whole_sets, SETS_SCHEMA).dropDuplicates(["node"])
+    return sets_for(asked.select(F.col("first").alias("key")), texts).dropDuplicates(["node"])
 
 
 def common_shingles(sets: list[np.ndarray]) -> np.ndarray:

@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pixelfold.llm import (
@@ -76,6 +77,20 @@ def test_texts_just_below_the_threshold_are_not_paired_one_by_one(spark, monkeyp
     assert len(set(least)) > 100 and max(rows) < len(texts) * len(texts) / 4
 
 
+def test_texts_are_not_shuffled_for_a_few_keys(spark, tmp_path):
+    spark.createDataFrame([(i, " ".join(prose(i, 60))) for i in range(500)], "key long, text string").write.parquet(f"{tmp_path}/texts")
+    texts = spark.read.parquet(f"{tmp_path}/texts")
+    asked = texts.join(texts.select(F.col("key").alias("first")), F.col("key") == F.col("first")).filter("first < 3 and text is not null")
+    limit, before = "spark.sql.autoBroadcastJoinThreshold", spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set(limit, "20000")
+    try:
+        sets = jaccard_join.sets_of(asked, texts)
+        plan = sets._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and sets.count() == 3
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_posterior_keeps_pairs_at_the_threshold():
     needed = jaccard_join.least_matches(0.8, 1e-4)
     assert all(m < 0.8 * n for m, n in zip(needed, range(16, 129, 16))) and needed == sorted(needed) and needed[-1] > 64
